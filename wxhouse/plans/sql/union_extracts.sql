@@ -1,0 +1,2 @@
+-- Both extracts together equal the staging table.
+SELECT * FROM staging_rows
