@@ -13,7 +13,7 @@ array), which is what both readers need:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,7 +50,7 @@ def _is_number(t: Column) -> Column:
     return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-def lenient_value(v: Column, kind: str) -> Column:
+def lenient_value(v: Column, kind: str) -> Column:  # single-value form, for one-off fields
     """The value of variant ``v`` for a field of ``kind`` when its JSON type fits, else null.
 
     A double takes any number (NaN included); an int an integer literal in
@@ -66,39 +66,106 @@ def lenient_value(v: Column, kind: str) -> Column:
     return F.when((t == "STRING") | _is_number(t), F.try_variant_get(v, "$", "string"))
 
 
-def decode_observation(text) -> Column:
-    """Lenient decode of a JSON observation into the 21 staging fields.
+def _value_col(i: int) -> str:
+    return f"_v{i}"
 
-    Text that is not one JSON object gives 21 nulls. Time text in the wire
-    forms becomes an instant and a local clock; any other text gives null.
+
+def _type_col(i: int) -> str:
+    return f"_t{i}"
+
+
+def with_parsed_fields(df: DataFrame, text, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus, per observation field i, its variant ``_v<i>`` and JSON type ``_t<i>``.
+
+    Also ``_object``: whether the text is one JSON object. The parse and the
+    type probes are separate projections, so each body is parsed once and
+    each value's type is computed once, however often later expressions use
+    them (the optimizer does not inline expensive expressions that are used
+    more than once).
     """
-    body = parse_body(text)
+    parsed = df.select(*keep, parse_body(_col(text)).alias("_b"))
+    values = parsed.select(
+        *keep,
+        F.col("_b").isNotNull().alias("_object"),
+        *[F.col("_b")[n].alias(_value_col(i)) for i, n in enumerate(OBSERVATION_NAMES)],
+    )
+    return values.select(
+        *keep,
+        "_object",
+        *[F.col(_value_col(i)) for i in range(len(OBSERVATION_NAMES))],
+        *[F.schema_of_variant(F.col(_value_col(i))).alias(_type_col(i)) for i in range(len(OBSERVATION_NAMES))],
+    )
+
+
+def _decode_schema() -> T.StructType:
     fields = []
     for name, kind in OBSERVATION_FIELDS:
-        raw = lenient_value(body[name], kind)
-        if kind == UTC_TIME:
-            raw = parse_utc_wire_text(raw)
-        elif kind == LOCAL_TIME:
-            raw = parse_local_text(raw)
-        fields.append(raw.alias(name))
-    return F.struct(*fields)
+        if kind == DOUBLE:
+            fields.append(T.StructField(name, T.DoubleType(), True))
+        elif kind == INT:
+            fields.append(T.StructField(name, T.IntegerType(), True))
+        else:
+            fields.append(T.StructField(name, T.VariantType(), True))
+    return T.StructType(fields)
 
 
-def decode_observation_text_times(text) -> Column:
-    """Like :func:`decode_observation` but keeps both times as their original text."""
-    body = parse_body(text)
-    return F.struct(*[lenient_value(body[n], k).alias(n) for n, k in OBSERVATION_FIELDS])
+def decode_records(df: DataFrame, text, keep: list[str], parse_times: bool = True) -> DataFrame:
+    """Lenient decode of JSON observations into the 21 fields, after the ``keep`` columns.
 
+    A double takes any number (NaN included); an int an integer literal in
+    32-bit range; a string a JSON string or the text of a bare number; a
+    missing, null or misfit value gives null, and text that is not one JSON
+    object gives 21 nulls. With ``parse_times`` the wire time texts become an
+    instant and a local clock (any other text gives null); otherwise both
+    stay text.
+
+    Numbers are read by a typed parse (the cheap path). The parser also turns
+    the strings "NaN" and "Infinity" into numbers, so a non-finite double is
+    kept only when the field's value in the text is not a quoted string. Text
+    fields are read as variants so that only JSON strings and bare numbers
+    are taken.
+    """
+    parsed = df.select(*keep, _col(text).alias("_text"), F.from_json(_col(text), _decode_schema()).alias("_r"))
+    fields = parsed.select(
+        *keep,
+        "_text",
+        *[F.col("_r")[n].alias(n) for n in OBSERVATION_NAMES],
+        *[F.schema_of_variant(F.col("_r")[n]).alias(f"_t_{n}") for n, k in OBSERVATION_FIELDS
+          if k not in (DOUBLE, INT)],
+    )
+    out = []
+    for name, kind in OBSERVATION_FIELDS:
+        c = F.col(name)
+        if kind == DOUBLE:
+            quoted = F.col("_text").rlike('"' + name + r'"\s*:\s*"')
+            c = F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.when(~quoted, c)).otherwise(c)
+        elif kind != INT:
+            t = F.col(f"_t_{name}")
+            c = F.when((t == "STRING") | _is_number(t), F.try_variant_get(c, "$", "string"))
+        out.append(c.alias(name))
+    raw = fields.select(*keep, *out)
+    if not parse_times:
+        return raw
+    timed = []
+    for n, kind in OBSERVATION_FIELDS:
+        c = F.col(n)
+        if kind == UTC_TIME:
+            c = parse_utc_wire_text(c)
+        elif kind == LOCAL_TIME:
+            c = parse_local_text(c)
+        timed.append(c.alias(n))
+    return raw.select(*keep, *timed)
 
-def _strict(v: Column, kind: str) -> tuple[Column, Column]:
-    """(fits, coerced value) of variant ``v`` under the producer's rules."""
-    t = _json_type(v)
-    if kind == DOUBLE or kind == INT:
-        as_double = F.try_variant_get(v, "$", "double")
+
+def _strict(i: int, kind: str) -> tuple[Column, Column]:
+    """(fits, coerced value) of field i under the producer's rules."""
+    v, t = F.col(_value_col(i)), F.col(_type_col(i))
     if kind == DOUBLE:
+        as_double = F.try_variant_get(v, "$", "double")
         fits = _is_number(t) | ((t == "STRING") & as_double.isNotNull())
         return fits, F.when(fits, as_double)
     if kind == INT:
+        as_double = F.try_variant_get(v, "$", "double")
         text = F.try_variant_get(v, "$", "string")
         integral_number = (
             (t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"))
@@ -111,32 +178,29 @@ def _strict(v: Column, kind: str) -> tuple[Column, Column]:
             (t == "BIGINT") | integral_number,
             F.try_variant_get(v, "$", "bigint"),
         ).when(digit_string, text.try_cast("long"))
-        fits = value.isNotNull()
-        return fits, value
+        return value.isNotNull(), value
     fits = t == "STRING"
     return fits, F.when(fits, F.try_variant_get(v, "$", "string"))
 
 
-def validate_observation(text) -> Column:
-    """Strict validation of a JSON observation body.
+def validate_records(df: DataFrame, text, keep: list[str]) -> DataFrame:
+    """Strict validation of JSON observation bodies.
 
-    Returns a struct ``(errors array<string>, record struct)``. ``errors`` lists
-    the missing, null or misfit fields in wire order, is ``['body']`` when the
-    text is not one JSON object, and is empty for a valid body. ``record``
-    holds the coerced values (ints as 64-bit, times as their text).
-    Unknown fields are ignored.
+    Adds ``errors`` (the missing, null or misfit fields in wire order;
+    ``['body']`` when the text is not one JSON object; empty when valid)
+    and the 21 coerced values (ints as 64-bit, times as their text) after
+    the ``keep`` columns. Unknown fields are ignored.
     """
-    body = parse_body(text)
-    checks = []
-    values = []
-    for name, kind in OBSERVATION_FIELDS:
+    fields = with_parsed_fields(df, text, keep)
+    checks, values = [], []
+    for i, (name, kind) in enumerate(OBSERVATION_FIELDS):
         strict_kind = STRING if kind in (UTC_TIME, LOCAL_TIME) else kind
-        fits, value = _strict(body[name], strict_kind)
+        fits, value = _strict(i, strict_kind)
         checks.append(F.when(~F.coalesce(fits, F.lit(False)), F.lit(name)))
         values.append(value.alias(name))
     field_errors = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    errors = F.when(body.isNull(), F.array(F.lit("body"))).otherwise(field_errors)
-    return F.struct(errors.alias("errors"), F.struct(*values).alias("record"))
+    errors = F.when(~F.col("_object"), F.array(F.lit("body"))).otherwise(field_errors)
+    return fields.select(*keep, errors.alias("errors"), *values)
 
 
 _NON_FINITE_IN_DOUBLE_FIELD = r'("(?:' + "|".join(DOUBLE_FIELDS) + r')":)"(NaN|Infinity|-Infinity)"'
@@ -168,10 +232,10 @@ def encode_observation(record: Column | None = None, times_as_text: bool = False
 
 __all__ = [
     "OBSERVATION_NAMES",
-    "decode_observation",
-    "decode_observation_text_times",
+    "decode_records",
     "encode_observation",
     "lenient_value",
     "parse_body",
-    "validate_observation",
+    "validate_records",
+    "with_parsed_fields",
 ]

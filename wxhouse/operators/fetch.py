@@ -31,6 +31,10 @@ REQUEST_PARAMETERS = [
 Transport = Callable[[dict], dict]
 
 
+class PermanentFetchError(Exception):
+    """A failure that retrying cannot fix (for example, no such response)."""
+
+
 def pending_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Requests not served by any landed response for equal request parameters.
 
@@ -82,6 +86,8 @@ def _with_retries(transport: Transport, request: dict, retries: int, backoff: fl
     for attempt in range(1, retries + 2):
         try:
             return transport(request), attempt, None
+        except PermanentFetchError as exc:
+            return None, attempt, f"{type(exc).__name__}: {exc}"
         except Exception as exc:  # the transport's failure is recorded, the task goes on
             error = f"{type(exc).__name__}: {exc}"
             if attempt <= retries:
@@ -114,12 +120,17 @@ def fetch_archive(requests: DataFrame, transport: Transport, retries: int = 5, b
                        "fetched_at": time.time_ns() // 1000}
                 if body is not None:
                     tz = body.get("timezone")
+                    hourly = dict(body.get("hourly") or {})
+                    hourly["variables"] = [
+                        None if arr is None else [None if x is None else float(x) for x in arr]
+                        for arr in (hourly.get("variables") or [])
+                    ]
                     row.update({
                         "latitude": body.get("latitude"), "longitude": body.get("longitude"),
                         "elevation": body.get("elevation"),
                         "timezone": tz.encode("utf-8") if isinstance(tz, str) else tz,
                         "UtcOffsetSeconds": body.get("UtcOffsetSeconds"),
-                        "hourly": body.get("hourly"),
+                        "hourly": hourly,
                     })
                 out.append(row)
                 if len(out) >= batch_rows:
@@ -139,19 +150,28 @@ def fetch_pending(requests: DataFrame, landed: DataFrame, transport: Transport,
 
 
 class FolderTransport:
-    """Serves responses from JSON files named ``<request_id>.json`` in a folder.
+    """Serves landed responses from a folder of JSON lines partitioned by request.
 
-    Used for offline runs and replays of landed responses; a missing file is a
-    failed fetch.
+    The layout is the one ``DataFrame.write.partitionBy('request_id').json``
+    produces: ``<folder>/request_id=<id>/part-*.json``; the first line found
+    is the response. Used for offline runs and replays; a request without a
+    landed response is a permanent failure.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def __call__(self, request: dict) -> dict:
-        path = os.path.join(self.folder, f"{request['request_id']}.json")
-        with open(path, encoding="utf-8") as fh:
-            return json.load(fh)
+        part_dir = os.path.join(self.folder, f"request_id={request['request_id']}")
+        if not os.path.isdir(part_dir):
+            raise PermanentFetchError(f"no landed response for request {request['request_id']}")
+        for name in sorted(os.listdir(part_dir)):
+            if name.endswith(".json"):
+                with open(os.path.join(part_dir, name), encoding="utf-8") as fh:
+                    for line in fh:
+                        if line.strip():
+                            return json.loads(line)
+        raise PermanentFetchError(f"empty landed response for request {request['request_id']}")
 
 
 class HttpArchiveTransport:

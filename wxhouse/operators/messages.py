@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxhouse.functions.jsonfields import decode_observation, decode_observation_text_times, encode_observation
+from wxhouse.functions.jsonfields import decode_records, encode_observation
 from wxhouse.functions.keys import message_key
 from wxhouse.schemas import OBSERVATION_NAMES
 
@@ -48,17 +48,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Topic, partition, offset and broker time are dropped. A null value or one
     that is not a single JSON object gives 21 nulls.
     """
-    decoded = messages.select(
-        F.col("key").cast("string").alias("key"),
-        decode_observation(F.col("value").cast("string")).alias("_r"),
-    )
-    return decoded.select("key", *[F.col("_r")[n].alias(n) for n in OBSERVATION_NAMES])
+    texts = messages.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("_text"))
+    return decode_records(texts, "_text", ["key"])
 
 
 def decode_messages_text_times(messages: DataFrame) -> DataFrame:
     """As :func:`decode_messages`, but both times stay as their original text."""
-    decoded = messages.select(
-        F.col("key").cast("string").alias("key"),
-        decode_observation_text_times(F.col("value").cast("string")).alias("_r"),
-    )
-    return decoded.select("key", *[F.col("_r")[n].alias(n) for n in OBSERVATION_NAMES])
+    texts = messages.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("_text"))
+    return decode_records(texts, "_text", ["key"], parse_times=False)

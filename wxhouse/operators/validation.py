@@ -11,19 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxhouse.functions.jsonfields import validate_observation
+from wxhouse.functions.jsonfields import validate_records
 from wxhouse.functions.timefns import parse_local_text, parse_utc_text
 from wxhouse.schemas import INT_FIELDS, LOCAL_TIME, OBSERVATION_FIELDS, UTC_TIME
 
 
 def validate_posts(posts: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ("post_id",)) -> DataFrame:
     """``keep`` columns, ``valid``, ``errors`` (failing fields in wire order, or ['body']) and the coerced fields."""
-    checked = posts.select(*keep, validate_observation(F.col(body_col)).alias("_v"))
+    checked = validate_records(posts, body_col, list(keep))
     return checked.select(
         *keep,
-        (F.size("_v.errors") == 0).alias("valid"),
-        F.col("_v.errors").alias("errors"),
-        *[F.col("_v.record")[n].alias(n) for n, _ in OBSERVATION_FIELDS],
+        (F.size("errors") == 0).alias("valid"),
+        "errors",
+        *[n for n, _ in OBSERVATION_FIELDS],
     )
 
 
