@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wxhouse.functions.timefns import axis_length, local_clock, time_axis as _time_axis
 from wxhouse.functions.values import truncate_code, widen_float
+from wxhouse.operators.joins import join_lookup
 from wxhouse.schemas import CODE_VARIABLES, HOURLY_VARIABLES, OBSERVATION_NAMES
 
 
@@ -95,13 +96,15 @@ def normalize_observations(responses: DataFrame, places: DataFrame,
 
     ``places`` names each response location: columns ``location_id``,
     ``latitude``, ``longitude`` (as returned in the response) and ``city``
-    (see :func:`wxhouse.operators.geo.reverse_geocode`). Floats are widened
+    (see :func:`wxhouse.operators.geo.reverse_geocode`); it has one row per
+    distinct location, so it is joined by broadcast after a size check and
+    the responses with their arrays are not shuffled. Floats are widened
     through their shortest text, codes truncated toward zero (NaN gives
     null), the zone abbreviation decoded, and the local clock is the UTC
     instant shifted by the row's offset, or by ``offset_seconds`` when given.
     """
     key = ["location_id", "latitude", "longitude"]
-    named = well_formed(responses).join(places.select(*key, "city"), key, "left")
+    named = join_lookup(well_formed(responses), places.select(*key, "city"), key, "left")
     rows = hourly_unnest(
         named,
         keep=["location_id", "latitude", "longitude", "elevation", "city", "timezone", "UtcOffsetSeconds"],

@@ -14,19 +14,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wxhouse.functions.address import address_city as _address_city
 from wxhouse.functions.keys import key_number, message_key, message_key_from_text
 from wxhouse.functions.jsonfields import encode_observation
 from wxhouse.functions.timefns import local_clock
 from wxhouse.operators import archive, geo, messages, models, reshape, validation
+from wxhouse.operators.fetch import pending_requests
 from wxhouse.plans import jobs
-from wxhouse.schemas import OBSERVATION_NAMES, STAGING_COLUMNS, staging_schema, warehouse_schema
+from wxhouse.schemas import observation_schema, staging_schema
 from wxhouse.session import new_work_dir
 from wxhouse.sources import tables
 from wxhouse.sources.csvfiles import read_csv, write_csv
 from wxhouse.sources.topic import publish_to_folder, read_topic_folder, stream_topic_folder
-from wxhouse.sources.warehouse import create_database
+from wxhouse.sources.warehouse import create_database, replace_table
 from wxhouse.streaming import staging as staging_stream
 
 # Dashboard parameters: the month shown, and the locations (None: every location).
@@ -99,8 +101,6 @@ def address_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_fetches(spark: SparkSession, folder: str) -> DataFrame:
     """Requests that no landed response answers, matching on the request parameters."""
-    from wxhouse.operators.fetch import pending_requests
-
     return pending_requests(tables.read_requests(spark, folder), tables.read_responses(spark, folder)).select(
         "request_id", "location_id", "start_date", "end_date"
     )
@@ -231,9 +231,6 @@ def stream_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def console_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Debug consumer: each decoded micro-batch printed, times kept as text; the rows printed."""
-    from wxhouse.schemas import observation_schema
-    from pyspark.sql import types as T
-
     work = new_work_dir(spark, "console")
     out = os.path.join(work, "printed")
     staging_stream.console_stream(_topic_stream(spark, folder), out, os.path.join(work, "progress"))
@@ -275,8 +272,6 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     write_csv(models.dedup_observations(tables.read_staging(spark, folder)), path)
     exported = read_csv(spark, path, staging_schema())
     db = _run_database(spark, work)
-    from wxhouse.sources.warehouse import replace_table
-
     return replace_table(models.conform_warehouse_schema(exported), f"{db}.weather_staging")
 
 
@@ -401,6 +396,3 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     jobs.refresh_warehouse(staging_stream.read_staging_folder(spark, staging_dir), f"{db}.weather_staging")
     return jobs.build_models(spark, f"{db}.weather_staging", db)
 
-
-__all__ = [n for n in dir() if not n.startswith("_")]
-_unused = (STAGING_COLUMNS, OBSERVATION_NAMES, warehouse_schema)
