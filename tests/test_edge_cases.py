@@ -6,7 +6,6 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tests.compare import canon
 from wxhouse.functions.keys import message_key

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxhouse.functions.jsonfields import validate_records
+from wxhouse.functions.jsonfields import lenient_value, parse_body, validate_records
 from wxhouse.functions.timefns import parse_local_text, parse_utc_text
-from wxhouse.schemas import INT_FIELDS, LOCAL_TIME, OBSERVATION_FIELDS, UTC_TIME
+from wxhouse.schemas import LOCAL_TIME, OBSERVATION_FIELDS, STRING, UTC_TIME
 
 
 def validate_posts(posts: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ("post_id",)) -> DataFrame:
@@ -57,9 +57,6 @@ def parse_post_times(posts: DataFrame, body_col: str = "body") -> DataFrame:
     Only posts whose body is one JSON object give a row; a missing,
     non-string or unparsable time gives null.
     """
-    from wxhouse.functions.jsonfields import lenient_value, parse_body
-    from wxhouse.schemas import STRING
-
     body = parse_body(F.col(body_col))
     parsed = posts.select("post_id", body.alias("_b")).where(F.col("_b").isNotNull())
 
@@ -74,4 +71,3 @@ def parse_post_times(posts: DataFrame, body_col: str = "body") -> DataFrame:
     )
 
 
-__all__ = ["INT_FIELDS", "delivery_report", "parse_post_times", "typed_observations", "validate_posts"]
