@@ -210,8 +210,9 @@ def encode_observation(record: Column | None = None, times_as_text: bool = False
     """One JSON object of the 21 fields from typed staging columns.
 
     Times are written as 'yyyy-MM-dd HH:mm:ss+00:00' (UTC clock) and
-    'yyyy-MM-dd HH:mm:ss' (local clock); numbers as JSON numbers, with NaN and
-    infinities as bare tokens. ``record`` defaults to the current row's
+    'yyyy-MM-dd HH:mm:ss' (local clock); numbers as JSON numbers. Non-finite
+    doubles come out quoted; :func:`bare_non_finite` turns them into bare
+    tokens (see :func:`encode_records`). ``record`` defaults to the current row's
     columns of those names. With ``times_as_text`` both times are already text
     and are written unchanged.
     """
@@ -226,13 +227,35 @@ def encode_observation(record: Column | None = None, times_as_text: bool = False
         elif kind == LOCAL_TIME and not times_as_text:
             c = format_clock(c)
         parts.append(c.alias(name))
-    text = F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
-    return F.regexp_replace(text, _NON_FINITE_IN_DOUBLE_FIELD, "$1$2")
+    return F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
+
+
+def bare_non_finite(json_text) -> Column:
+    """Unquote "NaN" / "Infinity" / "-Infinity" written for double fields, making them bare tokens.
+
+    The pattern is applied only to texts that contain such a quoted value
+    (a substring test), so the usual finite record costs one scan.
+    """
+    t = _col(json_text)
+    suspect = t.contains('"NaN"') | t.contains('Infinity"')
+    return F.when(suspect, F.regexp_replace(t, _NON_FINITE_IN_DOUBLE_FIELD, "$1$2")).otherwise(t)
+
+
+def encode_records(df: DataFrame, keep: list[str], key: Column, times_as_text: bool = False) -> DataFrame:
+    """``keep`` columns, ``key`` and ``value`` (the record's JSON) for rows of typed observation columns.
+
+    The JSON text is built in one projection and finished in the next, so it
+    is rendered once per row.
+    """
+    rendered = df.select(*keep, key.alias("key"), encode_observation(times_as_text=times_as_text).alias("_json"))
+    return rendered.select(*keep, "key", bare_non_finite(F.col("_json")).alias("value"))
 
 
 __all__ = [
     "decode_records",
+    "bare_non_finite",
     "encode_observation",
+    "encode_records",
     "lenient_value",
     "parse_body",
     "validate_records",

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wxhouse.functions.timefns import format_clock
-
 # Ids of 100,000 and above would give keys of 20 digits, beyond a 64-bit integer.
 MAX_LOCATION_ID = 99999
 
@@ -20,21 +18,27 @@ def message_key(local_clock, location_id) -> Column:
 
     A null input gives a null key; an id above ``MAX_LOCATION_ID`` raises an error.
     """
-    return message_key_from_text(format_clock(_col(local_clock)), location_id)
+    return _key(F.date_format(_col(local_clock), "yyyyMMddHHmmss"), _col(local_clock), location_id)
 
 
 def message_key_from_text(local_text, location_id) -> Column:
     """The key from the local time as text: '-', ' ' and ':' removed, 14 characters kept,
     then the id padded to at least 3 digits."""
+    text = _col(local_text)
+    return _key(F.substring(F.translate(text, "- :", ""), 1, 14), text, location_id)
+
+
+def _key(digits: Column, local_time: Column, location_id) -> Column:
     loc = _col(location_id)
-    local_clock = _col(local_text)
-    digits = F.substring(F.translate(local_clock, "- :", ""), 1, 14)
     checked = F.when(
         loc > F.lit(MAX_LOCATION_ID),
         F.raise_error(F.concat(F.lit("location_id too large for a message key: "), loc.cast("string"))),
     ).otherwise(loc)
-    key = F.concat(digits, F.format_string("%03d", checked.cast("long")))
-    return F.when(_col(local_clock).isNotNull() & loc.isNotNull(), key)
+    padded = F.when(
+        (checked >= 0) & (checked < 100), F.lpad(checked.cast("string"), 3, "0")
+    ).otherwise(F.format_string("%03d", checked.cast("long")))
+    key = F.concat(digits, padded)
+    return F.when(local_time.isNotNull() & loc.isNotNull(), key)
 
 
 def key_number(key_text) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxhouse.functions.jsonfields import decode_records, encode_observation
+from wxhouse.functions.jsonfields import decode_records, encode_records
 from wxhouse.functions.keys import message_key
 from wxhouse.schemas import OBSERVATION_NAMES
 
@@ -34,12 +34,7 @@ def encode_messages(observations: DataFrame, keep: list[str] | None = None) -> D
     key: local-time digits then the zero-padded location id; value: the 21
     fields as one JSON object (the key is not among them).
     """
-    keep = keep or []
-    return observations.select(
-        *keep,
-        message_key(F.col("date"), F.col("location_id")).alias("key"),
-        encode_observation().alias("value"),
-    )
+    return encode_records(observations, keep or [], message_key(F.col("date"), F.col("location_id")))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from wxhouse.functions.address import address_city as _address_city
 from wxhouse.functions.keys import key_number, message_key, message_key_from_text
-from wxhouse.functions.jsonfields import encode_observation
+from wxhouse.functions.jsonfields import encode_records
 from wxhouse.functions.timefns import local_clock
 from wxhouse.operators import archive, geo, messages, models, reshape, validation
 from wxhouse.operators.fetch import pending_requests
@@ -158,12 +158,9 @@ def produce_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Valid posts published as keyed JSON messages with their coerced values."""
     work = new_work_dir(spark, "produce")
     checked = validation.validate_posts(tables.read_posted(spark, folder))
-    out = checked.select(
-        "post_id",
-        "valid",
-        "errors",
-        F.when(F.col("valid"), message_key_from_text(F.col("date"), F.col("location_id"))).alias("key"),
-        F.when(F.col("valid"), encode_observation(times_as_text=True)).alias("value"),
+    key = F.when(F.col("valid"), message_key_from_text(F.col("date"), F.col("location_id")))
+    out = encode_records(checked, ["post_id", "valid", "errors"], key, times_as_text=True).withColumn(
+        "value", F.when(F.col("valid"), F.col("value"))
     )
     stored = _stored(out, os.path.join(work, "validated"))
     publish_to_folder(stored.where("valid").select("key", "value"), os.path.join(work, "topic"))
