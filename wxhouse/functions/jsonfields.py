@@ -30,6 +30,11 @@ from wxhouse.schemas import (
 from wxhouse.functions.timefns import format_clock, format_utc_text, parse_local_text, parse_utc_wire_text
 
 BODY_MAP_TYPE = T.MapType(T.StringType(), T.VariantType(), True)
+_CORRUPT = "_corrupt_record"
+_FIELDS_AS_VARIANTS = T.StructType(
+    [T.StructField(n, T.VariantType(), True) for n, _ in OBSERVATION_FIELDS]
+    + [T.StructField(_CORRUPT, T.StringType(), True)]
+)
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -77,16 +82,22 @@ def _type_col(i: int) -> str:
 def with_parsed_fields(df: DataFrame, text, keep: list[str]) -> DataFrame:
     """``keep`` columns plus, per observation field i, its variant ``_v<i>`` and JSON type ``_t<i>``.
 
-    Also ``_object``: whether the text is one JSON object. The parse and the
-    type probes are separate projections, so each body is parsed once and
+    Also ``_object``: whether the text is one JSON object (text that is not
+    lands in the parser's corrupt-record field). Only the 21 fields are
+    materialized; unknown fields, however long, are skipped by the parser.
+    The parse and the type probes are separate projections, so each body is
+    parsed once and
     each value's type is computed once, however often later expressions use
     them (the optimizer does not inline expensive expressions that are used
     more than once).
     """
-    parsed = df.select(*keep, parse_body(_col(text)).alias("_b"))
+    parsed = df.select(
+        *keep,
+        F.from_json(_col(text), _FIELDS_AS_VARIANTS, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_b"),
+    )
     values = parsed.select(
         *keep,
-        F.col("_b").isNotNull().alias("_object"),
+        (F.col("_b").isNotNull() & F.col("_b")[_CORRUPT].isNull()).alias("_object"),
         *[F.col("_b")[n].alias(_value_col(i)) for i, n in enumerate(OBSERVATION_NAMES)],
     )
     return values.select(
@@ -157,16 +168,28 @@ def decode_records(df: DataFrame, text, keep: list[str], parse_times: bool = Tru
     return raw.select(*keep, *timed)
 
 
+def _probes(i: int, kind: str) -> list[Column]:
+    """Typed readings of field i that the strict rules need, each computed once."""
+    v = F.col(_value_col(i))
+    out = []
+    if kind in (DOUBLE, INT):
+        out.append(F.try_variant_get(v, "$", "double").alias(f"_d{i}"))
+    if kind == INT:
+        out.append(F.try_variant_get(v, "$", "bigint").alias(f"_l{i}"))
+    if kind in (INT, STRING):
+        out.append(F.try_variant_get(v, "$", "string").alias(f"_s{i}"))
+    return out
+
+
 def _strict(i: int, kind: str) -> tuple[Column, Column]:
     """(fits, coerced value) of field i under the producer's rules."""
-    v, t = F.col(_value_col(i)), F.col(_type_col(i))
+    t = F.col(_type_col(i))
     if kind == DOUBLE:
-        as_double = F.try_variant_get(v, "$", "double")
+        as_double = F.col(f"_d{i}")
         fits = _is_number(t) | ((t == "STRING") & as_double.isNotNull())
         return fits, F.when(fits, as_double)
     if kind == INT:
-        as_double = F.try_variant_get(v, "$", "double")
-        text = F.try_variant_get(v, "$", "string")
+        as_double, as_long, text = F.col(f"_d{i}"), F.col(f"_l{i}"), F.col(f"_s{i}")
         integral_number = (
             (t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"))
             & ~F.isnan(as_double)
@@ -174,13 +197,10 @@ def _strict(i: int, kind: str) -> tuple[Column, Column]:
             & (as_double == F.floor(as_double))
         )
         digit_string = (t == "STRING") & text.rlike(r"^[+-]?[0-9]+$")
-        value = F.when(
-            (t == "BIGINT") | integral_number,
-            F.try_variant_get(v, "$", "bigint"),
-        ).when(digit_string, text.try_cast("long"))
+        value = F.when((t == "BIGINT") | integral_number, as_long).when(digit_string, text.try_cast("long"))
         return value.isNotNull(), value
     fits = t == "STRING"
-    return fits, F.when(fits, F.try_variant_get(v, "$", "string"))
+    return fits, F.when(fits, F.col(f"_s{i}"))
 
 
 def validate_records(df: DataFrame, text, keep: list[str]) -> DataFrame:
@@ -192,15 +212,20 @@ def validate_records(df: DataFrame, text, keep: list[str]) -> DataFrame:
     the ``keep`` columns. Unknown fields are ignored.
     """
     fields = with_parsed_fields(df, text, keep)
+    kinds = [STRING if k in (UTC_TIME, LOCAL_TIME) else k for _, k in OBSERVATION_FIELDS]
+    probed = fields.select(
+        *keep,
+        "_object",
+        *[F.col(_type_col(i)) for i in range(len(kinds))],
+        *[p for i, k in enumerate(kinds) for p in _probes(i, k)],
+    )
     checks, values = [], []
-    for i, (name, kind) in enumerate(OBSERVATION_FIELDS):
-        strict_kind = STRING if kind in (UTC_TIME, LOCAL_TIME) else kind
-        fits, value = _strict(i, strict_kind)
+    for i, (name, _) in enumerate(OBSERVATION_FIELDS):
+        fits, value = _strict(i, kinds[i])
         checks.append(F.when(~F.coalesce(fits, F.lit(False)), F.lit(name)))
         values.append(value.alias(name))
-    field_errors = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    errors = F.when(~F.col("_object"), F.array(F.lit("body"))).otherwise(field_errors)
-    return fields.select(*keep, errors.alias("errors"), *values)
+    errors = F.when(~F.col("_object"), F.array(F.lit("body"))).otherwise(F.array_compact(F.array(*checks)))
+    return probed.select(*keep, errors.alias("errors"), *values)
 
 
 _NON_FINITE_IN_DOUBLE_FIELD = r'("(?:' + "|".join(DOUBLE_FIELDS) + r')":)"(NaN|Infinity|-Infinity)"'

@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UTC_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_INSTANT_WITH_OFFSET = "yyyy-MM-dd HH:mm:ssXXX"
 _CLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _CLOCK_WITH_OFFSET_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"
 
@@ -62,13 +61,11 @@ def parse_utc_text(text, allow_missing_offset: bool = False) -> Column:
     any other shape gives null, never an error.
     """
     t = _col(text)
-    with_offset = F.when(t.rlike(_CLOCK_WITH_OFFSET_TEXT), F.try_to_timestamp(t, F.lit(_INSTANT_WITH_OFFSET)))
+    # The text carries its offset, so the cast does not consult the session zone.
+    with_offset = F.when(t.rlike(_CLOCK_WITH_OFFSET_TEXT), t.try_cast("timestamp"))
     if not allow_missing_offset:
         return with_offset
-    bare = F.when(
-        t.rlike(_CLOCK_TEXT),
-        F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit(_INSTANT_WITH_OFFSET)),
-    )
+    bare = F.when(t.rlike(_CLOCK_TEXT), F.concat(t, F.lit("+00:00")).try_cast("timestamp"))
     return F.coalesce(with_offset, bare)
 
 
@@ -81,11 +78,7 @@ def parse_utc_wire_text(text) -> Column:
 def parse_local_text(text) -> Column:
     """Parse 'yyyy-MM-dd HH:mm:ss' as a zone-less local clock; other text gives null."""
     t = _col(text)
-    instant = F.when(
-        t.rlike(_CLOCK_TEXT),
-        F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit(_INSTANT_WITH_OFFSET)),
-    )
-    return utc_clock(instant)
+    return F.when(t.rlike(_CLOCK_TEXT), t.try_cast("timestamp_ntz"))
 
 
 def format_clock(clock) -> Column:
