@@ -51,3 +51,28 @@ def decode_messages_text_times(messages: DataFrame) -> DataFrame:
     """As :func:`decode_messages`, but both times stay as their original text."""
     texts = messages.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("_text"))
     return decode_records(texts, "_text", ["key"], parse_times=False)
+
+
+def redelivery_report(messages: DataFrame) -> DataFrame:
+    """Per location: messages, distinct (key, value) messages, redelivered copies, keys, revised keys.
+
+    The location is read from the key's digits after the 14-digit local time,
+    so no value is decoded. A redelivered copy repeats a key and value; a
+    revised key carries more than one distinct value. Aggregated in three
+    partial-then-final steps (by message, by key, by location), so copies of
+    one busy hour collapse before each shuffle.
+    """
+    text = messages.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+    per_message = text.groupBy("key", "value").agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = per_message.groupBy("key").agg(
+        F.sum("_copies").alias("_messages"),
+        F.count(F.lit(1)).alias("_distinct"),
+    )
+    loc = F.when(F.col("key").rlike("^[0-9]{17,}$"), F.substring(F.col("key"), 15, 10).try_cast("int"))
+    return per_key.groupBy(loc.alias("location_id")).agg(
+        F.sum("_messages").alias("messages"),
+        F.sum("_distinct").alias("distinct_messages"),
+        (F.sum("_messages") - F.sum("_distinct")).alias("redelivered"),
+        F.count(F.lit(1)).alias("keys"),
+        F.sum(F.when(F.col("_distinct") > 1, 1).otherwise(0)).cast("long").alias("revised_keys"),
+    )

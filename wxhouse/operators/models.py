@@ -125,3 +125,21 @@ def dashboard_precipitation(fact: DataFrame, month: str, locations: Iterable[int
     return _month_fact(fact, month, locations).groupBy("Date").agg(
         F.sum("AccumPrecipitation").alias("AccumPrecipitation")
     )
+
+
+def hourly_completeness(warehouse: DataFrame, hours_per_day: int = 24) -> DataFrame:
+    """Per location and local day: rows, distinct hours present, hours missing, and revised hours.
+
+    A revised hour has more than one distinct row (a reading sent again with
+    other values). Two partial-then-final aggregations: by hour, then by day.
+    """
+    hour = F.date_trunc("hour", F.col("date")).alias("_hour")
+    per_hour = warehouse.groupBy("location_id", local_date(F.col("date")).alias("Date"), hour).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    per_day = per_hour.groupBy("location_id", "Date").agg(
+        F.sum("_rows").alias("rows"),
+        F.count("_hour").alias("hours_present"),
+        F.sum(F.when(F.col("_rows") > 1, 1).otherwise(0)).cast("long").alias("revised_hours"),
+    )
+    return per_day.withColumn("missing_hours", F.greatest(F.lit(hours_per_day) - F.col("hours_present"), F.lit(0)).cast("long"))

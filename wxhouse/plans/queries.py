@@ -368,6 +368,16 @@ def dashboard_precipitation(spark: SparkSession, folder: str) -> DataFrame:
     return models.dashboard_precipitation(fact, DASHBOARD_MONTH, DASHBOARD_LOCATIONS)
 
 
+def hourly_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location and local day of the warehouse rows: hours present, missing and revised."""
+    return models.hourly_completeness(models.warehouse_rows(tables.read_staging(spark, folder)))
+
+
+def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location of the topic: messages, redelivered copies and revised keys."""
+    return messages.redelivery_report(tables.read_messages(spark, folder))
+
+
 def build_models(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse refreshed from staging, then the dimension and rollup tables and the fact view."""
     work = new_work_dir(spark, "models")
