@@ -126,6 +126,13 @@ def ingest_archive(spark: SparkSession, folder: str) -> DataFrame:
     return read_topic_folder(spark, topic).select(F.col("key").cast("string"), F.col("value").cast("string"))
 
 
+def rejected_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly observations that validation sets aside (a null field), with the failing fields."""
+    obs = jobs.archive_observations(tables.read_responses(spark, folder), tables.read_gazetteer(spark, folder))
+    flagged = messages.with_null_fields(obs)
+    return flagged.where(F.size("errors") > 0).select("location_id", "date_UTC", "date", "errors")
+
+
 def publish_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """The observation CSV export replayed through validation and published as messages."""
     work = new_work_dir(spark, "csv-publish")
