@@ -178,3 +178,15 @@ def test_nan_readings_are_bare_tokens(spark):
     parsed = json.loads(m["value"])
     assert math.isnan(parsed["temperature_2m"]) and parsed["city"] == "NaN"
     assert parsed["date_UTC"] == "2024-01-01 00:00:00+00:00" and parsed["date"] == "2024-01-01 09:00:00"
+
+
+def test_observed_counts_equal_the_report(spark, data_root):
+    from wxhouse.operators import validation
+
+    folder = _folder(data_root, "odd")
+    validated = validation.validate_posts(spark.read.parquet(os.path.join(folder, "posted_records.parquet")))
+    counted, obs = validation.delivery_counts(validated)
+    counted.write.format("noop").mode("overwrite").save()
+    observed = {(r["status"], r["reason"]): r["posts"] for r in validation.report_from_counts(spark, obs.get).collect()}
+    aggregated = {(r["status"], r["reason"]): r["posts"] for r in validation.delivery_report(validated).collect()}
+    assert observed == aggregated

@@ -8,7 +8,7 @@ scan; callers that write both sides persist the validated frame first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wxhouse.functions.jsonfields import lenient_value, parse_body, validate_records
@@ -47,10 +47,40 @@ def typed_observations(validated: DataFrame, keep: tuple[str, ...] = ("post_id",
 def delivery_report(validated: DataFrame) -> DataFrame:
     """Posts counted by outcome ('sent' or 'rejected') and reason (first failing field, '' when sent)."""
     status = F.when(F.col("valid"), F.lit("sent")).otherwise(F.lit("rejected"))
-    reason = F.when(F.col("valid"), F.lit("")).otherwise(F.col("errors")[0])
+    reason = F.when(F.col("valid"), F.lit("")).otherwise(F.try_element_at(F.col("errors"), F.lit(1)))
     return validated.groupBy(status.alias("status"), reason.alias("reason")).agg(F.count(F.lit(1)).alias("posts"))
 
 
+def delivery_counts(validated: DataFrame, name: str = "delivery"):
+    """Attach observed counts by outcome and reason to ``validated``.
+
+    Returns ``(frame, observation)``: writing ``frame`` fills
+    ``observation.get`` with ``sent``, ``rejected`` and one count per reason
+    (each field name and ``body``) in the same pass, so the report needs no
+    extra scan. :func:`report_from_counts` turns the counts into report rows.
+    """
+    obs = Observation(name)
+    reasons = ["body"] + [n for n, _ in OBSERVATION_FIELDS]
+    first = F.try_element_at(F.col("errors"), F.lit(1))
+    metrics = [
+        F.count(F.when(F.col("valid"), 1)).alias("sent"),
+        F.count(F.when(~F.col("valid"), 1)).alias("rejected"),
+        *[F.count(F.when(~F.col("valid") & (first == r), 1)).alias(f"reason:{r}") for r in reasons],
+    ]
+    return validated.observe(obs, *metrics), obs
+
+
+def report_from_counts(spark, counts: dict):
+    """Report rows (status, reason, posts) from observed delivery counts; zero counts are left out."""
+    rows = []
+    if counts.get("sent"):
+        rows.append(("sent", "", int(counts["sent"])))
+    for key, value in counts.items():
+        if key.startswith("reason:") and value:
+            rows.append(("rejected", key[len("reason:"):], int(value)))
+    return spark.createDataFrame(rows, "status string, reason string, posts bigint")
+
+
 def parse_post_times(posts: DataFrame, body_col: str = "body") -> DataFrame:
     """post_id, date_UTC (instant; offset applied, UTC when absent) and date (local clock).
 

@@ -149,11 +149,14 @@ def publish_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 def validate_posted_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every post judged valid or not, with the failing fields; rejected posts kept aside."""
     work = new_work_dir(spark, "validate")
-    checked = _stored(validation.validate_posts(tables.read_posted(spark, folder)), os.path.join(work, "validated"))
-    checked.where(~F.col("valid")).select("post_id", "errors").write.mode("overwrite").parquet(
-        os.path.join(work, "rejected")
+    path = os.path.join(work, "validated")
+    # One pass: the rejected posts are the valid=false part of the output.
+    validation.validate_posts(tables.read_posted(spark, folder)).select("post_id", "valid", "errors").write.partitionBy(
+        "valid"
+    ).parquet(path)
+    return spark.read.schema("post_id bigint, errors array<string>, valid boolean").parquet(path).select(
+        "post_id", "valid", "errors"
     )
-    return checked.select("post_id", "valid", "errors")
 
 
 def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,13 +172,16 @@ def produce_messages(spark: SparkSession, folder: str) -> DataFrame:
     out = encode_records(checked, ["post_id", "valid", "errors"], key, times_as_text=True).withColumn(
         "value", F.when(F.col("valid"), F.col("value"))
     )
-    stored = _stored(out, os.path.join(work, "validated"))
-    publish_to_folder(stored.where("valid").select("key", "value"), os.path.join(work, "topic"))
-    stored.where(~F.col("valid")).select("post_id", "errors").write.mode("overwrite").parquet(
-        os.path.join(work, "rejected")
-    )
-    validation.delivery_report(stored).write.mode("overwrite").parquet(os.path.join(work, "report"))
-    return stored.where("valid").select("post_id", "key", "value")
+    counted, counts = validation.delivery_counts(out)
+    path = os.path.join(work, "validated")
+    # One pass writes every post (the rejected ones are the valid=false part)
+    # and counts them by outcome and reason.
+    counted.write.partitionBy("valid").parquet(path)
+    validation.report_from_counts(spark, counts.get).write.mode("overwrite").parquet(os.path.join(work, "report"))
+    schema = "post_id bigint, errors array<string>, key string, value string, valid boolean"
+    sent = spark.read.schema(schema).parquet(path).where(F.col("valid"))
+    publish_to_folder(sent.select("key", "value"), os.path.join(work, "topic"))
+    return sent.select("post_id", "key", "value")
 
 
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
