@@ -106,21 +106,24 @@ def test_decode_messages(spark, data_root, scale):
     assert got == _decoded_expected(folder)
 
 
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", ["stream_to_staging", "stream_decode"])
-def test_streams_equal_batch_decode(spark, data_root, name):
-    folder = _folder(data_root, "sf0.01")
+def test_streams_equal_batch_decode(spark, data_root, name, scale):
+    folder = _folder(data_root, scale)
     got = Counter(rows(getattr(queries, name)(spark, folder).toArrow()))
     assert got == _decoded_expected(folder)
 
 
-def test_console_stream_keeps_time_text(spark, data_root):
-    folder = _folder(data_root, "sf0.01")
+@pytest.mark.parametrize("scale", SCALES)
+def test_console_stream_keeps_time_text(spark, data_root, scale):
+    folder = _folder(data_root, scale)
     got = Counter(rows(queries.console_stream(spark, folder).toArrow()))
     assert got == _decoded_expected(folder, parse_times=False)
 
 
-def test_stream_replay_leaves_distinct_rows(spark, data_root):
-    folder = _folder(data_root, "sf0.01")
+@pytest.mark.parametrize("scale", SCALES)
+def test_stream_replay_leaves_distinct_rows(spark, data_root, scale):
+    folder = _folder(data_root, scale)
     got = Counter(rows(queries.stream_replay(spark, folder).toArrow()))
     assert set(got.values()) == {1}
     assert set(got) == set(_decoded_expected(folder))
