@@ -19,12 +19,21 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a local one only when none is set."""
+    """The shared checkpoint folder of the session.
+
+    Only a local session without the setting gets a new local folder; on a
+    cluster the setting must name shared storage.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                f"set {CHECKPOINT_CONF} to a folder every executor can reach; "
+                "jobs write their exports, tables and stream progress there"
+            )
         root = tempfile.mkdtemp(prefix="wxhouse-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
