@@ -1,14 +1,22 @@
 """JSON observation records: lenient decoding, strict validation and encoding.
 
-A record body is parsed once into a ``map<string, variant>``. The map is null
-when the text is not one JSON object; each variant keeps the JSON type of its
-value (integer, decimal, double including NaN, string, boolean, null, object,
-array), which is what both readers need:
-
-- the lenient reader (the stream consumer) takes a value only when its JSON
-  type fits the field and leaves null otherwise;
-- the strict validator (the producer) also coerces numeric strings and
-  integral floats, and names every field that is missing, null or misfit.
+Each body is parsed once per row with ``from_json``. Fields whose JSON type
+matters are read as variants, which keep the type of the value (integer,
+decimal, double including NaN, string, boolean, null, object, array):
+
+- the strict validator (the producer's rules) reads all 21 fields as
+  variants, coerces numeric strings and integral floats, and names every
+  field that is missing, null or misfit; a corrupt-record column marks text
+  that is not one JSON object;
+- the lenient reader (the stream consumer) reads numbers with a typed parse
+  and only the four text fields as variants, taking a value only when its
+  JSON type fits and leaving null otherwise;
+- the encoder renders the 21 fields with ``to_json`` and writes non-finite
+  readings as bare tokens.
+
+The DataFrame-level functions compute the parse and the per-field probes in
+separate projections; the optimizer does not inline an expensive expression
+that later expressions use more than once, so no body is parsed twice.
 """
 
 from __future__ import annotations
@@ -43,7 +51,10 @@ def _col(c) -> Column:
 
 
 def parse_body(text) -> Column:
-    """The top-level JSON object as a map of variants; null when the text is not one object."""
+    """The top-level JSON object as a map of variants; null when the text is not one object.
+
+    For one-off reads of a few fields (such as the two times of a post).
+    """
     return F.from_json(_col(text), BODY_MAP_TYPE)
 
 
@@ -86,10 +97,7 @@ def with_parsed_fields(df: DataFrame, text, keep: list[str]) -> DataFrame:
     lands in the parser's corrupt-record field). Only the 21 fields are
     materialized; unknown fields, however long, are skipped by the parser.
     The parse and the type probes are separate projections, so each body is
-    parsed once and
-    each value's type is computed once, however often later expressions use
-    them (the optimizer does not inline expensive expressions that are used
-    more than once).
+    parsed once and each value's type is computed once.
     """
     parsed = df.select(
         *keep,
