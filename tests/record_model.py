@@ -14,16 +14,41 @@ import re
 
 from wxhouse.schemas import DOUBLE, INT, LOCAL_TIME, OBSERVATION_FIELDS, STRING, UTC_TIME
 
+_NUMERIC = re.compile(r"\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\s*")
 _UTC = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\+00:00")
 _CLOCK = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}")
 _OFFSET = re.compile(r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})([+-])(\d{2}):(\d{2})")
 
 
+class _Float(float):
+    """A parsed float that remembers its literal text."""
+
+    raw: str
+
+
+class _Int(int):
+    """A parsed integer that remembers its literal text."""
+
+    raw: str
+
+
+def _float(text):
+    v = _Float(text)
+    v.raw = text
+    return v
+
+
+def _int(text):
+    v = _Int(text)
+    v.raw = text
+    return v
+
+
 def load_object(text):
     if text is None:
         return None
     try:
-        obj = json.loads(text)
+        obj = json.loads(text, parse_float=_float, parse_int=_int, parse_constant=_float)
     except ValueError:
         return None
     return obj if isinstance(obj, dict) else None
@@ -33,29 +58,30 @@ def _is_number(v) -> bool:
     return isinstance(v, (int, float)) and not isinstance(v, bool)
 
 
+def _in_64_bits(n: int) -> bool:
+    return -(2**63) <= n < 2**63
+
+
 def strict_field(v, kind):
-    """(fits, value) under the producer's rules."""
+    """(fits, value) under the producer's rules; integers must fit 64 bits."""
     if v is None:
         return False, None
     if kind == DOUBLE:
         if _is_number(v):
             return True, float(v)
-        if isinstance(v, str):
-            try:
-                return True, float(v)
-            except ValueError:
-                return False, None
+        if isinstance(v, str) and _NUMERIC.fullmatch(v):
+            return True, float(v)
         return False, None
     if kind == INT:
         if isinstance(v, bool):
             return False, None
         if isinstance(v, int):
-            return True, v
+            return _in_64_bits(v), (v if _in_64_bits(v) else None)
         if isinstance(v, float):
-            if math.isfinite(v) and v == math.floor(v):
+            if math.isfinite(v) and v == math.floor(v) and _in_64_bits(int(v)):
                 return True, int(v)
             return False, None
-        if isinstance(v, str) and re.fullmatch(r"[+-]?[0-9]+", v):
+        if isinstance(v, str) and re.fullmatch(r"[+-]?[0-9]+", v) and _in_64_bits(int(v)):
             return True, int(v)
         return False, None
     return (True, v) if isinstance(v, str) else (False, None)
@@ -112,9 +138,7 @@ def parse_clock(text):
 
 
 def _number_text(v) -> str:
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
-    return str(v)
+    return getattr(v, "raw", str(v))
 
 
 def lenient_field(v, kind):

@@ -45,6 +45,11 @@ _FIELDS_AS_VARIANTS = T.StructType(
 )
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
+# A numeric string for a double field: a decimal number with an optional
+# exponent, or the words inf / infinity / nan, with optional sign and
+# surrounding white space (Java-only forms such as "1.5d" or hex floats are not numbers here).
+_NUMERIC_TEXT = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\s*$"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -116,6 +121,14 @@ def with_parsed_fields(df: DataFrame, text, keep: list[str]) -> DataFrame:
     )
 
 
+_NUMBER_TOKEN = r"(-?(?:[0-9]+)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)"
+
+
+def _number_token(text: Column, name: str) -> Column:
+    """The literal text of the bare number given for field ``name`` in the JSON text."""
+    return F.regexp_extract(text, '"' + name + r'"\s*:\s*' + _NUMBER_TOKEN, 1)
+
+
 def _decode_schema() -> T.StructType:
     fields = []
     for name, kind in OBSERVATION_FIELDS:
@@ -142,7 +155,7 @@ def decode_records(df: DataFrame, text, keep: list[str], parse_times: bool = Tru
     the strings "NaN" and "Infinity" into numbers, so a non-finite double is
     kept only when the field's value in the text is not a quoted string. Text
     fields are read as variants so that only JSON strings and bare numbers
-    are taken.
+    are taken; a bare number is given as its literal text in the JSON.
     """
     parsed = df.select(*keep, _col(text).alias("_text"), F.from_json(_col(text), _decode_schema()).alias("_r"))
     fields = parsed.select(
@@ -160,7 +173,9 @@ def decode_records(df: DataFrame, text, keep: list[str], parse_times: bool = Tru
             c = F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.when(~quoted, c)).otherwise(c)
         elif kind != INT:
             t = F.col(f"_t_{name}")
-            c = F.when((t == "STRING") | _is_number(t), F.try_variant_get(c, "$", "string"))
+            c = F.when(t == "STRING", F.try_variant_get(c, "$", "string")).when(
+                _is_number(t), _number_token(F.col("_text"), name)
+            )
         out.append(c.alias(name))
     raw = fields.select(*keep, *out)
     if not parse_times:
@@ -184,8 +199,7 @@ def _probes(i: int, kind: str) -> list[Column]:
         out.append(F.try_variant_get(v, "$", "double").alias(f"_d{i}"))
     if kind == INT:
         out.append(F.try_variant_get(v, "$", "bigint").alias(f"_l{i}"))
-    if kind in (INT, STRING):
-        out.append(F.try_variant_get(v, "$", "string").alias(f"_s{i}"))
+    out.append(F.try_variant_get(v, "$", "string").alias(f"_s{i}"))
     return out
 
 
@@ -194,7 +208,8 @@ def _strict(i: int, kind: str) -> tuple[Column, Column]:
     t = F.col(_type_col(i))
     if kind == DOUBLE:
         as_double = F.col(f"_d{i}")
-        fits = _is_number(t) | ((t == "STRING") & as_double.isNotNull())
+        numeric_text = (t == "STRING") & F.col(f"_s{i}").rlike(_NUMERIC_TEXT) & as_double.isNotNull()
+        fits = _is_number(t) | numeric_text
         return fits, F.when(fits, as_double)
     if kind == INT:
         as_double, as_long, text = F.col(f"_d{i}"), F.col(f"_l{i}"), F.col(f"_s{i}")
@@ -217,7 +232,9 @@ def validate_records(df: DataFrame, text, keep: list[str]) -> DataFrame:
     Adds ``errors`` (the missing, null or misfit fields in wire order;
     ``['body']`` when the text is not one JSON object; empty when valid)
     and the 21 coerced values (ints as 64-bit, times as their text) after
-    the ``keep`` columns. Unknown fields are ignored.
+    the ``keep`` columns. A double takes a number or a numeric string; an
+    int an integer, an integral float or a digit string, within 64 bits; a
+    string only a JSON string. Unknown fields are ignored.
     """
     fields = with_parsed_fields(df, text, keep)
     kinds = [STRING if k in (UTC_TIME, LOCAL_TIME) else k for _, k in OBSERVATION_FIELDS]
