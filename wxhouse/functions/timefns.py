@@ -2,9 +2,9 @@
 
 Three meanings of time appear: an instant (``TimestampType``), the UTC clock
 of an instant and a local clock (both ``TimestampNTZType``), and a local
-calendar day (``DateType``). Conversions go through epoch microseconds and a
-day-time interval added to the zone-less epoch, so the session zone plays no
-part.
+calendar day (``DateType``). Conversions add epoch microseconds to the
+zone-less epoch (integer arithmetic on a zone-less timestamp), so the session
+zone plays no part.
 """
 
 from __future__ import annotations
@@ -25,22 +25,19 @@ def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def _seconds_interval(seconds: Column) -> Column:
-    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
-
-
-def _epoch_seconds(instant: Column) -> Column:
-    return F.unix_micros(instant).cast("decimal(20,0)") / F.lit(1000000)
+def _after_epoch(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
 
 
 def utc_clock(instant) -> Column:
     """The wall-clock reading of an instant at UTC, as a zone-less timestamp."""
-    return _epoch_ntz() + _seconds_interval(_epoch_seconds(_col(instant)))
+    return _after_epoch(F.unix_micros(_col(instant)))
 
 
 def local_clock(instant, offset_seconds) -> Column:
     """The local clock of an instant at a fixed UTC offset in seconds (zone-less)."""
-    return _epoch_ntz() + _seconds_interval(_epoch_seconds(_col(instant)) + _col(offset_seconds))
+    micros = F.unix_micros(_col(instant)) + _col(offset_seconds).cast("long") * F.lit(1000000)
+    return _after_epoch(micros)
 
 
 def instant_of_utc_clock(clock) -> Column:
