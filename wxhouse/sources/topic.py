@@ -61,12 +61,19 @@ def stream_topic_folder(spark: SparkSession, topic_dir: str, file_glob: str | No
     return reader.parquet(topic_dir)
 
 
-def stream_kafka(spark: SparkSession, topic: str, options: dict[str, str]) -> DataFrame:
-    """A Kafka topic as a stream from the earliest offset."""
-    return (
+def stream_kafka(spark: SparkSession, topic: str, options: dict[str, str],
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A Kafka topic as a stream from the earliest offset.
+
+    ``max_offsets_per_trigger`` bounds each micro-batch, so a replay of a
+    long-retained topic proceeds in batches of a known size.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .options(**options)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load()
