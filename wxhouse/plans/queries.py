@@ -149,14 +149,13 @@ def publish_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 def validate_posted_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every post judged valid or not, with the failing fields; rejected posts kept aside."""
     work = new_work_dir(spark, "validate")
-    path = os.path.join(work, "validated")
-    # One pass: the rejected posts are the valid=false part of the output.
-    validation.validate_posts(tables.read_posted(spark, folder)).select("post_id", "valid", "errors").write.partitionBy(
-        "valid"
-    ).parquet(path)
-    return spark.read.schema("post_id bigint, errors array<string>, valid boolean").parquet(path).select(
-        "post_id", "valid", "errors"
+    checked = _stored(
+        validation.validate_posts(tables.read_posted(spark, folder)).select("post_id", "valid", "errors"),
+        os.path.join(work, "validated"),
     )
+    # The side output is read from the stored verdicts (two columns, the rejected rows only).
+    checked.where(~F.col("valid")).write.mode("overwrite").parquet(os.path.join(work, "rejected"))
+    return checked
 
 
 def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,13 +172,15 @@ def produce_messages(spark: SparkSession, folder: str) -> DataFrame:
         "value", F.when(F.col("valid"), F.col("value"))
     )
     counted, counts = validation.delivery_counts(out)
-    path = os.path.join(work, "validated")
-    # One pass writes every post (the rejected ones are the valid=false part)
-    # and counts them by outcome and reason.
-    counted.write.partitionBy("valid").parquet(path)
+    # One pass validates, encodes and stores every post and counts them by
+    # outcome and reason; the topic and the rejected side output are read
+    # from the stored result.
+    stored = _stored(counted, os.path.join(work, "validated"))
     validation.report_from_counts(spark, counts.get).write.mode("overwrite").parquet(os.path.join(work, "report"))
-    schema = "post_id bigint, errors array<string>, key string, value string, valid boolean"
-    sent = spark.read.schema(schema).parquet(path).where(F.col("valid"))
+    stored.where(~F.col("valid")).select("post_id", "errors").write.mode("overwrite").parquet(
+        os.path.join(work, "rejected")
+    )
+    sent = stored.where(F.col("valid"))
     publish_to_folder(sent.select("key", "value"), os.path.join(work, "topic"))
     return sent.select("post_id", "key", "value")
 
