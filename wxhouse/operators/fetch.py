@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import time
 from collections.abc import Callable, Iterator
 
@@ -105,6 +106,11 @@ def fetch_archive(requests: DataFrame, transport: Transport, retries: int = 5, b
     ``time_end``, ``interval``, ``variables``). ``status`` is 'ok' or
     'failed' with the last ``error``; ``response_id`` is the request id.
     """
+    # The task code (this module's retry loop and transports) travels with the
+    # task by value, so executors need not have the package installed.
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     n = partitions or max(1, requests.sparkSession.sparkContext.defaultParallelism)
     spread = requests.repartition(n, "request_id")
     schema = _arrow_schema()
