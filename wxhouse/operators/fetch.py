@@ -33,7 +33,12 @@ Transport = Callable[[dict], dict]
 
 
 class PermanentFetchError(Exception):
-    """A failure that retrying cannot fix (for example, no such response)."""
+    """A failure that retrying cannot fix (for example, no such response).
+
+    Any exception with a true ``permanent`` attribute is treated the same way.
+    """
+
+    permanent = True
 
 
 def pending_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -87,10 +92,10 @@ def _with_retries(transport: Transport, request: dict, retries: int, backoff: fl
     for attempt in range(1, retries + 2):
         try:
             return transport(request), attempt, None
-        except PermanentFetchError as exc:
-            return None, attempt, f"{type(exc).__name__}: {exc}"
         except Exception as exc:  # the transport's failure is recorded, the task goes on
             error = f"{type(exc).__name__}: {exc}"
+            if getattr(exc, "permanent", False):
+                return None, attempt, error
             if attempt <= retries:
                 time.sleep(backoff * (2 ** (attempt - 1)))
     return None, retries + 1, error
