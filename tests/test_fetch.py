@@ -1,6 +1,9 @@
 """The partitioned archive fetch: retries, permanent failures and result rows."""
 
 import datetime as dt
+import sys
+
+from pyspark import cloudpickle
 
 from wxhouse.operators.fetch import PermanentFetchError, fetch_archive
 from wxhouse.schemas import REQUEST_SCHEMA
@@ -35,6 +38,7 @@ def _requests(spark, ids):
 
 
 def test_retries_then_succeeds_and_stops_on_permanent_failures(spark):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     transport = FlakyTransport({1: 0, 2: 2, 3: "missing", 4: 99})
     got = {r["request_id"]: r for r in fetch_archive(_requests(spark, [1, 2, 3, 4]), transport,
                                                      retries=3, backoff=0.01, partitions=2).collect()}
