@@ -50,3 +50,13 @@ def test_replayed_topic_leaves_the_fact_unchanged(spark, data_root):
     fact = lambda s: Counter(rows(models.fact_weather(
         models.daily_weather(models.warehouse_rows(s)), models.city_dimension(models.warehouse_rows(s))).toArrow()))
     assert fact(once) == fact(twice)
+
+
+def test_ingest_counts_every_observation_once(spark, data_root, tmp_path):
+    folder = _folder(data_root, "odd")
+    responses, gazetteer = tables.read_responses(spark, folder), tables.read_gazetteer(spark, folder)
+    result = jobs.ingest_archive(responses, gazetteer, str(tmp_path / "topic"), str(tmp_path / "rejected"))
+    total = jobs.archive_observations(responses, gazetteer).count()
+    assert result.sent + result.rejected == total
+    assert spark.read.parquet(str(tmp_path / "topic")).count() == result.sent
+    assert spark.read.parquet(str(tmp_path / "rejected")).count() == result.rejected
