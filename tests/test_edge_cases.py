@@ -320,3 +320,23 @@ def test_pending_requests_match_on_parameters(spark):
     resp = spark.createDataFrame([_response(10, 1, 1)], RESPONSE_SCHEMA)
     got = sorted(r["request_id"] for r in pending_requests(reqs, resp).collect())
     assert got == [12, 13]
+
+
+def test_clock_text_and_keys_ignore_daylight_saving_gaps(spark):
+    from wxhouse.functions.timefns import format_clock
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024-03-10 02:30:00", 7)], "d string, loc int").select(
+            F.col("d").cast("timestamp_ntz").alias("d"), "loc"
+        )
+        (r,) = df.select(format_clock("d").alias("t"), message_key("d", "loc").alias("k")).collect()
+        assert r["t"] == "2024-03-10 02:30:00" and r["k"] == "20240310023000007"
+        row = staging_row(None, 7, dt.datetime(2024, 3, 10, 7, 30, tzinfo=UTC), dt.datetime(2024, 3, 10, 2, 30), 1.0, 1.0, 0.0)
+        (m,) = messages.encode_messages(spark.createDataFrame([row], staging_schema())).collect()
+        value = json.loads(m["value"])
+        assert value["date"] == "2024-03-10 02:30:00" and value["date_UTC"] == "2024-03-10 07:30:00+00:00"
+        assert m["key"] == "20240310023000007"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

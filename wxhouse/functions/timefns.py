@@ -40,12 +40,6 @@ def local_clock(instant, offset_seconds) -> Column:
     return _after_epoch(micros)
 
 
-def instant_of_utc_clock(clock) -> Column:
-    """The instant whose UTC clock reading is ``clock`` (a zone-less timestamp)."""
-    text = F.date_format(_col(clock), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
-
-
 def epoch_seconds_to_instant(seconds) -> Column:
     """Epoch seconds (integral) to an instant."""
     return F.timestamp_seconds(_col(seconds))
@@ -79,8 +73,13 @@ def parse_local_text(text) -> Column:
 
 
 def format_clock(clock) -> Column:
-    """A zone-less timestamp as 'yyyy-MM-dd HH:mm:ss'."""
-    return F.date_format(_col(clock), UTC_TEXT_FORMAT)
+    """A zone-less timestamp as 'yyyy-MM-dd HH:mm:ss' (fractions of a second dropped).
+
+    The text comes from casting the zone-less value itself; formatting
+    functions would first convert it through the session zone and shift
+    clocks that fall in a daylight-saving gap there.
+    """
+    return F.substring(_col(clock).cast("string"), 1, 19)
 
 
 def format_utc_text(instant) -> Column:

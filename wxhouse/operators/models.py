@@ -133,7 +133,7 @@ def hourly_completeness(warehouse: DataFrame, hours_per_day: int = 24) -> DataFr
     A revised hour has more than one distinct row (a reading sent again with
     other values). Two partial-then-final aggregations: by hour, then by day.
     """
-    hour = F.date_trunc("hour", F.col("date")).alias("_hour")
+    hour = F.hour(F.col("date")).alias("_hour")
     per_hour = warehouse.groupBy("location_id", local_date(F.col("date")).alias("Date"), hour).agg(
         F.count(F.lit(1)).alias("_rows")
     )
