@@ -69,3 +69,24 @@ def test_csv_export_round_trips(spark, tmp_path_factory, rows):
     if len(ok) == len(rows):
         assert sorted((_canon(r) for r in back), key=repr) == sorted((_canon(r) for r in rows), key=repr)
     assert len(back) == len(rows)
+
+
+def test_round_trips_hold_under_a_daylight_saving_session_zone(spark, tmp_path):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        clocks = [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 11, 3, 1, 30), dt.datetime(2024, 3, 10, 3, 0)]
+        instants = [dt.datetime(2024, 3, 10, 7, 30, tzinfo=UTC), dt.datetime(2024, 11, 3, 5, 30, tzinfo=UTC),
+                    dt.datetime(2024, 11, 3, 6, 30, tzinfo=UTC)]
+        base = [0.5, 50.0, 1.0, 2.0, 0.0, 3, 1.0, 2.0, 10.0, 20.0, 1, 0.0, 7, 35.0, 139.0, 10.0, "X", "EST", -18000]
+        rows = [(instants[i], *base, clocks[i]) for i in range(3)]
+        df = spark.createDataFrame([(None, *r) for r in rows], staging_schema())
+        encoded = encode_messages(df).selectExpr("cast(key as binary) as key", "cast(value as binary) as value")
+        back = sorted((_canon(tuple(r)[1:]) for r in decode_messages(encoded).collect()), key=repr)
+        assert back == sorted((_canon(r) for r in rows), key=repr)
+        path = str(tmp_path / "export")
+        write_csv(df, path)
+        again = sorted((_canon(tuple(r)) for r in read_csv(spark, path, staging_schema()).collect()), key=repr)
+        assert again == sorted((_canon(tuple(r)) for r in df.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
