@@ -340,3 +340,13 @@ def test_clock_text_and_keys_ignore_daylight_saving_gaps(spark):
         assert m["key"] == "20240310023000007"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_malformed_zone_bytes_give_null_not_an_error(spark):
+    arrays = [[1.0]] * 12
+    # Made-up response whose zone abbreviation is not valid UTF-8.
+    df = spark.createDataFrame([(1, 1, 1, 35.0, 139.0, 5.0, b"\xff\xfe", 32400, (0, 3600, 3600, arrays), None)],
+                               RESPONSE_SCHEMA)
+    places = spark.createDataFrame([(1, 35.0, 139.0, "")], "location_id int, latitude double, longitude double, city string")
+    (r,) = archive.normalize_observations(df, places).collect()
+    assert r["timezone"] is None

@@ -29,3 +29,9 @@ def nan_to_null(value) -> Column:
 def round_measure(value) -> Column:
     """Round to 2 places, halves away from zero; adding 0.0 turns -0.0 into 0.0."""
     return F.round(_col(value), 2) + F.lit(0.0)
+
+
+def utf8_text(value) -> Column:
+    """Bytes as UTF-8 text; null (not an error) when the bytes are not valid UTF-8."""
+    text = _col(value).cast("string")
+    return F.when(F.is_valid_utf8(text), text)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxhouse.functions.timefns import axis_length, local_clock, time_axis as _time_axis
-from wxhouse.functions.values import truncate_code, widen_float
+from wxhouse.functions.values import truncate_code, utf8_text, widen_float
 from wxhouse.operators.joins import join_lookup
 from wxhouse.schemas import CODE_VARIABLES, HOURLY_VARIABLES, OBSERVATION_NAMES
 
@@ -100,7 +100,8 @@ def normalize_observations(responses: DataFrame, places: DataFrame,
     distinct location, so it is joined by broadcast after a size check and
     the responses with their arrays are not shuffled. Floats are widened
     through their shortest text, codes truncated toward zero (NaN gives
-    null), the zone abbreviation decoded, and the local clock is the UTC
+    null), the zone abbreviation decoded as UTF-8 (malformed bytes give null,
+    so validation sets the row aside), and the local clock is the UTC
     instant shifted by the row's offset, or by ``offset_seconds`` when given.
     """
     key = ["location_id", "latitude", "longitude"]
@@ -121,7 +122,7 @@ def normalize_observations(responses: DataFrame, places: DataFrame,
         "longitude": F.col("longitude"),
         "elevation": F.col("elevation"),
         "city": F.coalesce(F.col("city"), F.lit("")),
-        "timezone": F.decode(F.col("timezone"), "UTF-8"),
+        "timezone": utf8_text(F.col("timezone")),
         "UtcOffsetSeconds": F.col("UtcOffsetSeconds"),
         "date": local_clock(F.col("date_UTC"), offset),
     }
