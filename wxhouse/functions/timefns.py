@@ -93,10 +93,14 @@ def local_date(clock) -> Column:
 
 
 def axis_length(start, end, step) -> Column:
-    """Number of points start + i*step strictly below end (0 for an empty or inverted axis)."""
+    """Number of points start + i*step strictly below end (0 for an empty or inverted axis).
+
+    An axis too long to count in 32 bits gives null, so its response is set
+    aside as malformed instead of failing the job.
+    """
     s, e, st = _col(start), _col(end), _col(step)
-    n = F.floor((e - s + st - F.lit(1)) / st)
-    return F.when((e > s) & (st > 0), n).otherwise(F.lit(0)).cast("int")
+    n = F.ceil((e.cast("double") - s.cast("double")) / st.cast("double"))
+    return F.when((e > s) & (st > 0), n.try_cast("int")).otherwise(F.lit(0))
 
 
 def time_axis(start, end, step) -> Column:
