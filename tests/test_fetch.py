@@ -50,3 +50,23 @@ def test_retries_then_succeeds_and_stops_on_permanent_failures(spark):
     assert ok["timezone"] == b"JST" and ok["hourly"]["interval"] == 3600
     first = ok["hourly"]["variables"][0]
     assert first[0] == 1.0 and first[1] != first[1]
+
+
+def test_fetch_pending_reuses_landed_responses(spark):
+    from wxhouse.operators.fetch import fetch_pending
+    from wxhouse.schemas import RESPONSE_SCHEMA
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    requests = _requests(spark, [1, 2, 3]).union(
+        spark.createDataFrame([(4, 2, None, 36.0, 139.0, dt.date(2024, 1, 1), dt.date(2024, 1, 2), ["x"], "auto", None)],
+                              REQUEST_SCHEMA)
+    )
+    landed = spark.createDataFrame(
+        [(100, 1, 1, 35.0, 139.0, 5.0, b"JST", 32400, (0, 3600, 3600, [[1.0]] * 12), None)], RESPONSE_SCHEMA
+    )
+    transport = FlakyTransport({4: 1})
+    got = fetch_pending(requests, landed, transport, retries=1, backoff=0.01, partitions=2).collect()
+    # Requests 1-3 share parameters, so the landed response serves all of them;
+    # only request 4 is fetched (after one retry).
+    assert sorted(r["request_id"] for r in got) == [1, 4]
+    assert transport.calls == {} or set(transport.calls) <= {4}

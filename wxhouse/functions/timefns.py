@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UTC_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _CLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _CLOCK_WITH_OFFSET_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"
 
@@ -40,11 +39,6 @@ def local_clock(instant, offset_seconds) -> Column:
     return _after_epoch(micros)
 
 
-def epoch_seconds_to_instant(seconds) -> Column:
-    """Epoch seconds (integral) to an instant."""
-    return F.timestamp_seconds(_col(seconds))
-
-
 def parse_utc_text(text, allow_missing_offset: bool = False) -> Column:
     """Parse 'yyyy-MM-dd HH:mm:ss' followed by '+HH:MM' / '-HH:MM' as that instant.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wxhouse.functions.jsonfields import lenient_value, parse_body, validate_records
 from wxhouse.functions.timefns import parse_local_text, parse_utc_text
-from wxhouse.schemas import LOCAL_TIME, OBSERVATION_FIELDS, STRING, UTC_TIME
+from wxhouse.schemas import OBSERVATION_FIELDS, STRING
 
 
 def validate_posts(posts: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ("post_id",)) -> DataFrame:
@@ -27,23 +27,6 @@ def validate_posts(posts: DataFrame, body_col: str = "body", keep: tuple[str, ..
     )
 
 
-def typed_observations(validated: DataFrame, keep: tuple[str, ...] = ("post_id",)) -> DataFrame:
-    """Valid posts as typed observations: times parsed, ints as 32-bit where they fit.
-
-    The time text of a valid post is kept as published when it does not
-    parse, so callers that re-encode use :func:`published_fields` instead.
-    """
-    cols = []
-    for n, kind in OBSERVATION_FIELDS:
-        c = F.col(n)
-        if kind == UTC_TIME:
-            c = parse_utc_text(c, allow_missing_offset=True)
-        elif kind == LOCAL_TIME:
-            c = parse_local_text(c)
-        cols.append(c.alias(n))
-    return validated.where("valid").select(*keep, *cols)
-
-
 def delivery_report(validated: DataFrame) -> DataFrame:
     """Posts counted by outcome ('sent' or 'rejected') and reason (first failing field, '' when sent)."""
     status = F.when(F.col("valid"), F.lit("sent")).otherwise(F.lit("rejected"))
