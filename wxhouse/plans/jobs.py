@@ -100,3 +100,26 @@ def build_models(spark: SparkSession, warehouse_table: str, database: str) -> Da
         f"SELECT t.Date, t.location_id, c.city, c.latitude, c.longitude, {measures} "
         f"FROM {database}.stg_temperatures t JOIN {database}.stg_cities c ON t.location_id = c.location_id",
     )
+
+
+def daily_chain(spark: SparkSession, responses: DataFrame, gazetteer: DataFrame, work_dir: str,
+                database: str) -> DataFrame:
+    """The whole chain in order; returns the fact view.
+
+    1. ingest the landed responses into a topic folder under ``work_dir``;
+    2. stream that topic into a staging folder (resumable from its progress);
+    3. refresh the warehouse table ``<database>.weather_staging``;
+    4. rebuild the dimension and rollup tables and the fact view.
+    """
+    from wxhouse.sources.topic import stream_topic_folder
+    from wxhouse.streaming import staging as staging_stream
+
+    topic = f"{work_dir}/topic"
+    ingest_archive(responses, gazetteer, topic, rejects_dir=f"{work_dir}/rejected")
+    staging_dir = f"{work_dir}/staging"
+    progress = f"{work_dir}/progress"
+    staging_stream.run_to_end(
+        stream_topic_folder(spark, topic), staging_stream.folder_writer(staging_dir, progress), progress
+    )
+    refresh_warehouse(staging_stream.read_staging_folder(spark, staging_dir), f"{database}.weather_staging")
+    return build_models(spark, f"{database}.weather_staging", database)

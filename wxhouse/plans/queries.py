@@ -403,17 +403,8 @@ def build_models(spark: SparkSession, folder: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The whole chain: responses -> messages -> staging stream -> warehouse -> models; the fact rows."""
     work = new_work_dir(spark, "daily")
-    topic = os.path.join(work, "topic")
-    jobs.ingest_archive(
-        tables.read_responses(spark, folder), tables.read_gazetteer(spark, folder), topic,
-        rejects_dir=os.path.join(work, "rejected"),
-    )
-    staging_dir = os.path.join(work, "staging")
-    ckpt = os.path.join(work, "progress")
-    staging_stream.run_to_end(
-        stream_topic_folder(spark, topic), staging_stream.folder_writer(staging_dir, ckpt), ckpt
-    )
     db = _run_database(spark, work)
-    jobs.refresh_warehouse(staging_stream.read_staging_folder(spark, staging_dir), f"{db}.weather_staging")
-    return jobs.build_models(spark, f"{db}.weather_staging", db)
+    return jobs.daily_chain(
+        spark, tables.read_responses(spark, folder), tables.read_gazetteer(spark, folder), work, db
+    )
 
