@@ -24,7 +24,7 @@ def duckdb_result(folder: str, sql: str):
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).to_arrow_table()
+    return con.sql(sql).to_arrow_table()
 
 
 def spark_result(df):
