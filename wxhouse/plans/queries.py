@@ -38,6 +38,7 @@ DASHBOARD_LOCATIONS = None
 # Range selection parameters: local days (both included), locations and variables.
 RANGE_START = dt.date(2024, 2, 1)
 RANGE_END = dt.date(2024, 2, 29)
+RANGE_LOCATIONS = None
 RANGE_VARIABLES = ["temperature_2m", "precipitation"]
 
 SAMPLE_SIZE = 200
@@ -322,7 +323,7 @@ def local_time(spark: SparkSession, folder: str) -> DataFrame:
 def select_observation_range(spark: SparkSession, folder: str) -> DataFrame:
     """Observations of February 2024 (local days), every location, temperature and precipitation."""
     return archive.select_observation_range(
-        tables.read_staging(spark, folder), RANGE_START, RANGE_END, None, RANGE_VARIABLES
+        tables.read_staging(spark, folder), RANGE_START, RANGE_END, RANGE_LOCATIONS, RANGE_VARIABLES
     )
 
 
