@@ -57,3 +57,17 @@ def test_fact_ignores_session_zone_and_partitioning(spark, data_root, zone, part
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
     assert other == base
     assert decoded == sorted(rows(queries.decode_messages(spark, folder).toArrow()), key=repr)
+
+
+@pytest.mark.parametrize("name", ["decode_messages", "validate_posted_records", "normalize_observations", "fact_weather",
+                                  "conform_warehouse_schema", "message_keys"])
+def test_results_do_not_depend_on_ansi_mode(spark, data_root, name):
+    folder = os.path.join(data_root, "odd")
+    base = sorted(rows(getattr(queries, name)(spark, folder).toArrow()), key=repr)
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        other = sorted(rows(getattr(queries, name)(spark, folder).toArrow()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert other == base
