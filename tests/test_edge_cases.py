@@ -350,3 +350,14 @@ def test_malformed_zone_bytes_give_null_not_an_error(spark):
     places = spark.createDataFrame([(1, 35.0, 139.0, "")], "location_id int, latitude double, longitude double, city string")
     (r,) = archive.normalize_observations(df, places).collect()
     assert r["timezone"] is None
+
+
+def test_csv_reader_infers_types_without_a_schema(spark, tmp_path):
+    df = spark.createDataFrame([(1, 2.5, "a", dt.datetime(2024, 1, 1, 9, 0, tzinfo=UTC))], "i int, d double, s string, t timestamp")
+    path = str(tmp_path / "typed")
+    write_csv(df, path)
+    back = read_csv(spark, path)
+    types = dict(back.dtypes)
+    assert types["i"] == "int" and types["d"] == "double" and types["s"] == "string"
+    assert types["t"].startswith("timestamp")
+    assert back.count() == 1

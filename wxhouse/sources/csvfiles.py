@@ -38,7 +38,12 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV export; with ``schema`` the columns are typed, else types are inferred."""
+    """Read a CSV export; with ``schema`` the columns are typed, else types are inferred.
+
+    Inference recognizes numbers and instants (written with their offset);
+    zone-less clocks are inferred as text, so pass a schema to read them as
+    timestamps.
+    """
     reader = spark.read.options(**_OPTIONS).option("emptyValue", "")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
