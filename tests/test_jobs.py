@@ -60,3 +60,18 @@ def test_ingest_counts_every_observation_once(spark, data_root, tmp_path):
     assert result.sent + result.rejected == total
     assert spark.read.parquet(str(tmp_path / "topic")).count() == result.sent
     assert spark.read.parquet(str(tmp_path / "rejected")).count() == result.rejected
+
+
+def test_month_partitioned_warehouse_gives_the_same_models_and_prunes(spark, data_root, tmp_path):
+    folder = _folder(data_root, "odd")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS monthly LOCATION '{tmp_path}/db'")
+    staging = tables.read_staging(spark, folder)
+    jobs.refresh_warehouse(staging, "monthly.weather_staging", partition_by_month=True)
+    fact = jobs.build_models(spark, "monthly.weather_staging", "monthly")
+    w = models.warehouse_rows(staging)
+    expected = models.fact_weather(models.daily_weather(w), models.city_dimension(w))
+    assert Counter(rows(fact.toArrow())) == Counter(rows(expected.toArrow()))
+    feb = spark.table("monthly.weather_staging").where("local_month = '2024-02'")
+    plan = feb._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(local_month" in plan
+    assert feb.count() == w.where("date >= '2024-02-01' and date < '2024-03-01'").count()

@@ -83,9 +83,24 @@ def read_observations_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, observation_schema("staging"))
 
 
-def refresh_warehouse(staging: DataFrame, table: str, path: str | None = None) -> DataFrame:
-    """Deduplicate and conform the staging rows and replace the warehouse table with them."""
-    return replace_table(models.warehouse_rows(staging), table, path=path)
+MONTH_COLUMN = "local_month"
+
+
+def refresh_warehouse(staging: DataFrame, table: str, path: str | None = None,
+                      partition_by_month: bool = False) -> DataFrame:
+    """Deduplicate and conform the staging rows and replace the warehouse table with them.
+
+    With ``partition_by_month`` the table gets a ``local_month`` partition
+    column ('yyyy-MM' of the local clock), so queries over a range of local
+    days read only the months they need. The models select their columns by
+    name, so they work on either layout.
+    """
+    rows = models.warehouse_rows(staging)
+    if not partition_by_month:
+        return replace_table(rows, table, path=path)
+    # Each task sorts its rows by month, so it writes one month folder at a time.
+    monthly = rows.withColumn(MONTH_COLUMN, F.substring(F.col("date").cast("string"), 1, 7))
+    return replace_table(monthly.sortWithinPartitions(MONTH_COLUMN), table, path=path, partition_by=[MONTH_COLUMN])
 
 
 def build_models(spark: SparkSession, warehouse_table: str, database: str) -> DataFrame:

@@ -9,9 +9,12 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
 
 
-def replace_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
+def replace_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None,
+                  partition_by: list[str] | None = None) -> DataFrame:
     """Replace a catalog table with ``df`` as a whole and return the stored table."""
     writer = df.write.format(fmt).mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
