@@ -193,3 +193,28 @@ def test_observed_counts_equal_the_report(spark, data_root):
     observed = {(r["status"], r["reason"]): r["posts"] for r in validation.report_from_counts(spark, obs.get).collect()}
     aggregated = {(r["status"], r["reason"]): r["posts"] for r in validation.delivery_report(validated).collect()}
     assert observed == aggregated
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_arrival_lag_report_counts_match_the_model(spark, data_root, scale):
+    folder = _folder(data_root, scale)
+    msgs = pq.read_table(os.path.join(folder, "topic_messages.parquet")).to_pylist()
+    expected = {}
+    for m in msgs:
+        row = model.decode(m["key"], m["value"])
+        loc, utc = row[OBSERVATION_NAMES.index("location_id") + 1], row[1]
+        lag = None if utc is None else (m["timestamp"] - utc).total_seconds() / 3600.0
+        e = expected.setdefault(loc, {"messages": 0, "dated": 0, "late": 0, "lags": []})
+        e["messages"] += 1
+        if lag is not None:
+            e["dated"] += 1
+            e["late"] += lag > 24.0
+            e["lags"].append(lag)
+    got = {r["location_id"]: r for r in queries.arrival_lag_report(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for loc, e in expected.items():
+        r = got[loc]
+        assert (r["messages"], r["dated"], r["undated"], r["late"]) == (e["messages"], e["dated"], e["messages"] - e["dated"], e["late"])
+        if e["lags"]:
+            assert math.isclose(r["min_lag_hours"], min(e["lags"])) and math.isclose(r["max_lag_hours"], max(e["lags"]))
+            assert min(e["lags"]) <= r["median_lag_hours"] <= r["p95_lag_hours"] <= max(e["lags"])

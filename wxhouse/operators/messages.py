@@ -76,3 +76,30 @@ def redelivery_report(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("keys"),
         F.sum(F.when(F.col("_distinct") > 1, 1).otherwise(0)).cast("long").alias("revised_keys"),
     )
+
+
+def arrival_lag_report(messages: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """Per location: how long messages took to reach the topic after their observation hour.
+
+    The lag is the broker time minus the decoded ``date_UTC`` in hours.
+    Messages without a decodable location or hour are counted as
+    ``undated``. The median and 95th percentile come from a mergeable
+    approximate-percentile sketch (partial aggregation, no global sort).
+    """
+    decoded = decode_records(
+        messages.select(F.col("value").cast("string").alias("_text"), F.col("timestamp").alias("_broker")),
+        "_text",
+        ["_broker"],
+    ).select("_broker", "location_id", "date_UTC")
+    lag = (F.unix_micros("_broker") - F.unix_micros("date_UTC")) / F.lit(3_600_000_000.0)
+    with_lag = decoded.withColumn("_lag", lag)
+    return with_lag.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("_lag").alias("dated"),
+        F.count(F.when(F.col("_lag").isNull(), 1)).alias("undated"),
+        F.count(F.when(F.col("_lag") > F.lit(late_after_hours), 1)).alias("late"),
+        F.min("_lag").alias("min_lag_hours"),
+        F.max("_lag").alias("max_lag_hours"),
+        F.percentile_approx("_lag", 0.5, 10000).alias("median_lag_hours"),
+        F.percentile_approx("_lag", 0.95, 10000).alias("p95_lag_hours"),
+    )

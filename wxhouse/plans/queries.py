@@ -393,6 +393,15 @@ def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
     return messages.redelivery_report(tables.read_messages(spark, folder))
 
 
+# A message counts as late when it reaches the topic more than this many hours after its hour.
+LATE_AFTER_HOURS = 24.0
+
+
+def arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location of the topic: arrival lag of messages after their observation hour."""
+    return messages.arrival_lag_report(tables.read_messages(spark, folder), LATE_AFTER_HOURS)
+
+
 def build_models(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse refreshed from staging, then the dimension and rollup tables and the fact view."""
     work = new_work_dir(spark, "models")
