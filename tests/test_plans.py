@@ -11,6 +11,7 @@ PLAN_QUERIES = [
     "fact_weather", "daily_weather", "dashboard_temperature", "normalize_observations",
     "reverse_geocode_locations", "forward_geocode_names", "decode_messages", "delivery_report",
     "parse_timestamps", "select_observation_range", "sample_rows", "pending_fetches", "hourly_unnest",
+    "arrival_lag_report", "redelivery_report", "hourly_completeness",
 ]
 
 
