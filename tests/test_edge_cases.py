@@ -361,3 +361,38 @@ def test_csv_reader_infers_types_without_a_schema(spark, tmp_path):
     assert types["i"] == "int" and types["d"] == "double" and types["s"] == "string"
     assert types["t"].startswith("timestamp")
     assert back.count() == 1
+
+
+@pytest.mark.parametrize("region", ["north_pole", "antimeridian", "south_pole"])
+def test_reverse_geocode_equals_brute_force_in_hard_regions(spark, region):
+    import random
+
+    rnd = random.Random({"north_pole": 1, "antimeridian": 2, "south_pole": 3}[region])
+
+    def point():
+        if region == "north_pole":
+            return rnd.uniform(89.0, 90.0), rnd.uniform(-180.0, 180.0)
+        if region == "south_pole":
+            return rnd.uniform(-90.0, -89.0), rnd.uniform(-180.0, 180.0)
+        lon = rnd.uniform(179.5, 180.0) if rnd.random() < 0.5 else rnd.uniform(-180.0, -179.5)
+        return rnd.uniform(-1.0, 1.0), lon
+
+    places = [(i, f"p{i}", *point(), {"city": f"c{i}"}) for i in range(400)]
+    locs = [(j, *point()) for j in range(80)]
+    gaz = spark.createDataFrame(places, "place_id long, name string, latitude double, longitude double, address map<string,string>")
+    ldf = spark.createDataFrame(locs, "location_id int, latitude double, longitude double")
+    got = {r["location_id"]: (r["place_id"], r["city"]) for r in geo.reverse_geocode(ldf, gaz, max_km=25).collect()}
+
+    def hav(a, b, c, d):
+        p1, p2 = math.radians(a), math.radians(c)
+        x = math.sin(math.radians(c - a) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(d - b) / 2) ** 2
+        return 2 * 6371.0 * math.asin(math.sqrt(x))
+
+    found = 0
+    for j, la, lo in locs:
+        cands = sorted((hav(la, lo, p[2], p[3]), p[0]) for p in places)
+        cands = [c for c in cands if c[0] <= 25]
+        expected = (cands[0][1], f"c{cands[0][1]}") if cands else (None, "")
+        found += bool(cands)
+        assert got[j] == expected, (j, la, lo, got[j], expected)
+    assert found > 0
