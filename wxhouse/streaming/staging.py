@@ -80,22 +80,27 @@ def run_to_end(messages: DataFrame, writer: BatchWriter, checkpoint_dir: str) ->
 
 
 def run_some_batches(messages: DataFrame, writer: BatchWriter, checkpoint_dir: str, batches: int,
-                     timeout_s: float = 600.0) -> int:
+                     timeout_s: float = 600.0, trigger_interval: str = "1 second") -> int:
     """Run the stream until at least ``batches`` micro-batches have completed, then stop it.
 
     Returns the number of batches completed. The source should limit the
     batch size (for example ``maxFilesPerTrigger``) so the topic is not
-    consumed in one batch.
+    consumed in one batch. The stop is issued while no trigger is running
+    (batches start every ``trigger_interval``), so no write is cut short; a
+    batch that is cut short anyway is run again on restart.
     """
-    q = start_stream_to_staging(messages, writer, checkpoint_dir, available_now=False, processing_time="0 seconds")
+    q = start_stream_to_staging(messages, writer, checkpoint_dir, available_now=False,
+                                processing_time=trigger_interval)
     deadline = time.time() + timeout_s
     done = 0
     try:
         while time.time() < deadline:
             done = sum(1 for p in q.recentProgress if _input_rows(p) > 0)
-            if done >= batches or q.exception() is not None:
+            if q.exception() is not None:
                 break
-            time.sleep(0.2)
+            if done >= batches and not q.status.get("isTriggerActive", False):
+                break
+            time.sleep(0.05)
     finally:
         q.stop()
     if q.exception() is not None:
