@@ -285,6 +285,7 @@ def test_csv_round_trip_keeps_empty_null_nan_and_microseconds(spark, tmp_path):
                     float("nan"), -0.0, 0.1, city=""),
         staging_row("b", 2, None, None, None, 1.0, None, city=None),
         staging_row("c", 3, None, None, 1.0, 1.0, 1.0, city='He said "hi", then\nleft Ō' + "x" * 3000),
+        staging_row("d", 4, None, None, 1.0, 1.0, 1.0, city='nul\x00 inside "quotes"\n\x00', offset=0),
     ]
     df = spark.createDataFrame(rows, staging_schema())
     path = str(tmp_path / "export")

@@ -20,6 +20,9 @@ _OPTIONS = {
     "emptyValue": '""',
     "quote": '"',
     "escape": '"',
+    # With quote and escape both '"', the parser would otherwise drop NUL
+    # characters inside quoted values (NUL is its default escape-of-escape).
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
