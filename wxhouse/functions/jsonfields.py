@@ -47,8 +47,11 @@ _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 # A numeric string for a double field: a decimal number with an optional
 # exponent, or the words inf / infinity / nan, with optional sign and
-# surrounding white space (Java-only forms such as "1.5d" or hex floats are not numbers here).
-_NUMERIC_TEXT = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\s*$"
+# surrounding ASCII white space (space, tab, new line, carriage return, form
+# feed, vertical tab); Java-only forms such as "1.5d" or hex floats are not numbers here.
+_NUMERIC_TEXT = (
+    r"^[ \t\n\r\f\x0B]*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))[ \t\n\r\f\x0B]*$"
+)
 
 
 def _col(c) -> Column:
