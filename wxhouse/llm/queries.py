@@ -2,12 +2,43 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wxhouse.llm.decontamination import benchmark_overlap
 from wxhouse.llm.jaccard_join import similar_groups
+from wxhouse.llm.packing import packed_sequences
+from wxhouse.llm.token_counts import token_counts
 from wxhouse.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder of tokenizers that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of 3-word shingles have a Jaccard similarity of 0.9 or more."""
     return similar_groups(read_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
+    """UTF-8 bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    counts = token_counts(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat 13 words of a benchmark item; contaminated from a twentieth of its words."""
+    overlap = benchmark_overlap(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return overlap.select(
+        "doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "hit_items"), 256).alias("items_sha256"),
+        F.expr("n_hit > 0 and 20 * n_hit >= n_words").alias("contaminated"), "hit_spans")
+
+
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of at most 1,024 tokens."""
+    return packed_sequences(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
