@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wxhouse.llm.decontamination import benchmark_overlap
 from wxhouse.llm.jaccard_join import similar_groups
 from wxhouse.llm.packing import packed_sequences
+from wxhouse.llm.personal_data import personal_data
 from wxhouse.llm.token_counts import token_counts
 from wxhouse.sources.tables import read_table
 
@@ -42,3 +43,14 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 1,024 tokens."""
     return packed_sequences(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the basic kinds, and all spans as kind:start:end."""
+    found = personal_data(read_table(spark, folder, "documents")).select("doc_id", "personal_data")
+    basic = ["email", "ip", "card", "phone"]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, basic), F.sha2(listed(F.filter("personal_data", lambda s: s["kind"].isin(basic))), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"))
