@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxhouse.llm import language_id
 from wxhouse.llm.decontamination import benchmark_overlap
 from wxhouse.llm.jaccard_join import similar_groups
 from wxhouse.llm.packing import packed_sequences
@@ -54,3 +55,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, basic), F.sha2(listed(F.filter("personal_data", lambda s: s["kind"].isin(basic))), 256).alias("base_sha256"),
         listed(F.col("personal_data")).alias("spans"))
+
+
+def language_identification(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents, by a checksum of the id, is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language_id.train(documents.where("not held_out"))
+    return language_id.with_language(documents.select("doc_id", "text", "held_out"), model).drop("text")
