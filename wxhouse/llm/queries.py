@@ -13,6 +13,7 @@ from wxhouse.llm.jaccard_join import similar_groups
 from wxhouse.llm.packing import packed_sequences
 from wxhouse.llm.personal_data import personal_data
 from wxhouse.llm.token_counts import token_counts
+from wxhouse.llm.vector_search import top_products
 from wxhouse.sources.tables import read_table
 
 
@@ -63,3 +64,10 @@ def language_identification(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = language_id.train(documents.where("not held_out"))
     return language_id.with_language(documents.select("doc_id", "text", "held_out"), model).drop("text")
+
+
+def exact_vector_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 largest inner products of every fiftieth vector with all others, on components in steps of 1/256."""
+    finite = F.expr("embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    vectors = read_table(spark, folder, "embeddings").where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return top_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)

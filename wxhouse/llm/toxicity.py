@@ -83,7 +83,7 @@ def fit(texts: list[tuple[int, np.ndarray]], rounds: int = 5) -> SeverityModel:
     """Train on the grade and distinct feature numbers of each text."""
     grades = max(grade for grade, _ in texts)
     thresholds = np.concatenate(([-np.inf], 1.0 + np.arange(grades), [np.inf]))
-    leader = ProximalWeights(1, FEATURES, rate=0.3, l1=0.6)
+    leader = ProximalWeights(1, FEATURES, rate=0.5, l1=4.0)
     for step in range(rounds):
         for grade, at in texts:
             weights = leader.at(at)
