@@ -11,9 +11,11 @@ A best-fit solution is the first incumbent.
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,48 +24,34 @@ from pyspark.sql import functions as F
 
 #: Documents packed together, on average. Each group can waste about one sequence.
 GROUP_DOCUMENTS = 12_000
-#: Steps of a group's search; the best solution so far counts when they are used up.
-SEARCH_STEPS = 10_000_000
-CACHE_ENTRIES = 400_000
+#: A group's search may fill this many times its bins; then the best solution so far counts.
+SEARCH_ROUNDS = 3
 
-_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORDS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
+#: How byte-level tokenizers split a text before they merge bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class CachedIds:
-    """Token ids of texts as little-endian 32-bit bytes; words are encoded once and kept.
+def byte_level_encoding(definition: str):
+    """A fast encoder for a byte-level BPE tokenizer, given its JSON definition.
 
-    A byte-level tokenizer splits every text where white space begins, so the
-    ids of a text are those of its words, each with the white space before it.
+    The encoder takes the order of merges from the ids, so the definition must
+    number its tokens in the order in which merges make them.
     """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._ids: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        parts = [self._parts(text) for text in texts]
-        known = self._ids
-        missing = list({part for own in parts for part in own if part not in known})
-        if len(known) + len(missing) > CACHE_ENTRIES:
-            known.clear()
-            missing = list({part for own in parts for part in own})
-        for first in range(0, len(missing), 10_000):
-            some = missing[first : first + 10_000]
-            for part, encoding in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[part] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, own)) for own in parts]
-
-    def _parts(self, text: str) -> list[str]:
-        if any(s in text for s in self._special):
-            return [text]
-        if _SPACE_AFTER_SPACE.search(text):
-            return _WORDS.findall(text)
-        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else _WORDS.findall(text)
+    import tiktoken
+
+    parsed = json.loads(definition)
+    if parsed["normalizer"] or parsed["pre_tokenizer"] != {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}:
+        raise ValueError("not a plain byte-level tokenizer")
+    vocabulary = parsed["model"]["vocab"]
+    made = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in parsed["model"]["merges"]]
+    if made != sorted(made):
+        raise ValueError("token ids do not follow the order of merges")
+    # Printable bytes stand for themselves; the others are numbered from 256.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(sorted({*range(256)} - {*plain}))}
+    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, token)): n for token, n in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def packed_sequences(documents: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -93,17 +81,15 @@ def packed_sequences(documents: DataFrame, tokenizer_file: str, length: int = 10
 
 def _cutter(shared, length: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, end = CachedIds(shared.value), np.array([end_id], "<u4").tobytes()
+        encoding = byte_level_encoding(shared.value)
         for batch in batches:
             firsts, checks = [], []
-            for row in range(0, batch.num_rows, 100):
-                for ids in ids_of(batch.column("text").slice(row, 100).to_pylist()):
-                    ids += end
-                    n = len(ids) // 4
-                    first = (n - 1) % length + 1
-                    firsts.append(first)
-                    bounds = [0, *range(4 * first, len(ids) + 1, 4 * length)]
-                    checks.append([zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])])
+            for text in batch.column("text"):
+                ids = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), end_id).astype("<u4")
+                first = (len(ids) - 1) % length + 1
+                firsts.append(first)
+                bounds = [0, *range(first, len(ids) + 1, length)]
+                checks.append([zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])])
             yield pa.record_batch([batch.column("id"), pa.array(firsts, pa.int64()), pa.array(checks, pa.list_(pa.int64()))], ["id", "first", "checks"])
 
     return cut
@@ -151,67 +137,88 @@ def best_fit(counts: list[int], room: int) -> list[list[int]]:
     return bins
 
 
-def fewest_bins(counts: list[int], room: int, steps: int = SEARCH_STEPS) -> list[list[int]]:
+def least_bins(counts: list[int], room: int) -> int:
+    """A lower bound: items over half the room need bins of their own, and only some of that room suits the others."""
+    c = np.asarray(counts)
+    number, size = np.append(0, np.cumsum(c)), np.append(0, np.cumsum(c * np.arange(len(c))))
+    half, most = room // 2, 0
+    for small in range(half + 1):
+        alone = number[-1] - number[room - small + 1]
+        paired, used = (x[room - small + 1] - x[half + 1] for x in (number, size))
+        rest = size[half + 1] - size[small] - (paired * room - used)
+        most = max(most, int(alone + paired + max(0, -(-rest // room))))
+    return most
+
+
+def fewest_bins(counts: list[int], room: int) -> list[list[int]]:
     """Bins of item sizes for ``counts[size]`` items of each size, as few as the search finds."""
     best = best_fit(counts, room)
     total = sum(n * c for n, c in enumerate(counts))
-    least = -(-total // room)
-    left, budget, wasted = list(counts), [steps], 0
-    #: For each open bin: its longest item, the fillings still to try, its waste and filling.
-    bins: list[tuple[int, Iterator[list[int]], list[int]]] = []
-
-    def open_bin() -> bool:
-        n = max((n for n in range(bins[-1][0] if bins else room, 0, -1) if left[n]), default=0)
-        if n:
-            left[n] -= 1
-            bins.append((n, _fillings(left, room - n, budget), []))
-        return n > 0
-
-    if len(best) > least:
-        open_bin()
-    while bins and len(best) > least and budget[0] > 0:
-        longest, fillings, held = bins[-1]
-        if held:  # put the last filling back before the next is tried
-            for n in held[1:]:
+    least, steps = least_bins(counts, room), SEARCH_ROUNDS * len(best) + 500
+    left, items, wasted, deeper = list(counts), sum(counts), 0, True
+    #: For each open bin: its longest item, how many fillings were tried, the waste and items of the last.
+    bins: list[tuple[int, int, int, list[int]]] = []
+    while len(best) > least and steps > 0:
+        steps -= 1
+        if deeper and not items:
+            best, deeper = [[n, *filling] for n, _, _, filling in bins], False
+            continue
+        if deeper:
+            longest, tried = bins[-1][0] if bins else room, 0
+            while not left[longest]:
+                longest -= 1
+            left[longest] -= 1
+        elif bins:  # take the last bin back and try its next filling
+            longest, tried, waste, filling = bins.pop()
+            wasted, items = wasted - waste, items + 1 + len(filling)
+            for n in filling:
                 left[n] += 1
-            wasted -= held[0]
-        held.clear()
-        filling = next(fillings, None)
+        else:
+            break
+        filling = next(islice(_fillings(left, room - longest), tried, None), None)
         waste = 0 if filling is None else room - longest - sum(filling)
-        if filling is None or wasted + waste > (len(best) - 1) * room - total:
+        deeper = filling is not None and wasted + waste <= (len(best) - 1) * room - total
+        if deeper:
+            for n in filling:
+                left[n] -= 1
+            wasted, items = wasted + waste, items - 1 - len(filling)
+            bins.append((longest, tried + 1, waste, filling))
+        else:
             left[longest] += 1
-            bins.pop()
-            continue
-        held[:] = [waste, *filling]
-        wasted += waste
-        for n in filling:
-            left[n] -= 1
-        if not open_bin():
-            best = [[n, *contents[1:]] for n, _, contents in bins]
     return best
 
 
-def _fillings(left: list[int], room: int, budget: list[int]) -> Iterator[list[int]]:
+def _fillings(left: list[int], room: int) -> Iterator[list[int]]:
     """Undominated sets of the items left that fit into the room, least waste first."""
-
-    def exact(target: int, top: int) -> Iterator[list[int]]:
+    sizes = [n for n in range(1, room + 1) if left[n]]
+    # Bit t of sums[i] says whether the i smallest sizes can add up to t.
+    sums = [1]
+    for n in sizes:
+        reach, copies, step = sums[-1], min(left[n], room // n), 1
+        while copies > 0:
+            reach |= reach << n * min(step, copies)
+            copies, step = copies - step, 2 * step
+        sums.append(reach & ((2 << room) - 1))
+
+    def exact(target: int, smallest: int) -> Iterator[list[int]]:
         if not target:
             yield []
-        for n in range(min(target, top), 0, -1):
-            budget[0] -= 1
-            if budget[0] <= 0:
-                return
+            return
+        for i in range(min(smallest, bisect_right(sizes, target)) - 1, -1, -1):
+            n = sizes[i]
             for k in range(min(left[n], target // n), 0, -1):
-                for rest in exact(target - k * n, n - 1):
-                    yield [n] * k + rest
+                if sums[i] >> (target - k * n) & 1:
+                    for rest in exact(target - k * n, i):
+                        yield [n] * k + rest
+            if not sums[i] >> target & 1:
+                return
 
     for waste in range(room + 1):
-        for filling in exact(room - waste, room):
-            # A larger item in place of one or two of these would leave easier items for later.
-            sizes = sorted(set(filling))
-            pairs = {a + b for i, a in enumerate(sizes) for b in sizes[i + (filling.count(a) < 2) :]}
-            larger = {n + more for n in sizes for more in range(1, waste + 1)} | {n + more for n in pairs for more in range(waste + 1)}
-            if not any(left[n] > filling.count(n) for n in larger):
-                yield filling
-        if budget[0] <= 0:
-            return
+        if sums[-1] >> (room - waste) & 1:
+            for filling in exact(room - waste, len(sizes)):
+                # A larger item in place of one or two of these would leave easier items for later.
+                own = sorted(set(filling))
+                pairs = {a + b for i, a in enumerate(own) for b in own[i + (filling.count(a) < 2) :]}
+                larger = {n + more for n in own for more in range(1, waste + 1)} | {n + more for n in pairs for more in range(waste + 1)}
+                if not any(left[n] > filling.count(n) for n in larger):
+                    yield filling
