@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Entries of a worker's cache; a full cache starts again from the broadcast table.
+#: Entries of a worker's cache. Frequent words come early, so a full cache keeps what it has.
 CACHE_ENTRIES = 1_000_000
 SPACE = "▁"
 _RUNS = re.compile(" +[^ ]*")
@@ -31,16 +31,11 @@ class _Lengths(dict):
         import sentencepiece
 
         super().__init__(frequent)
-        self._frequent = frequent
         self._encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-            self.update(self._frequent)
-        # A very long word would stay in memory for little gain.
         count = len(self._encode(word))
-        if len(word) <= 100:
+        if len(word) <= 100 and len(self) < CACHE_ENTRIES:
             self[word] = count
         return count
 
