@@ -69,4 +69,4 @@ def test_fetch_pending_reuses_landed_responses(spark):
     # Requests 1-3 share parameters, so the landed response serves all of them;
     # only request 4 is fetched (after one retry).
     assert sorted(r["request_id"] for r in got) == [1, 4]
-    assert transport.calls == {} or set(transport.calls) <= {4}
+    assert {r["request_id"]: r["status"] for r in got} == {1: "landed", 4: "ok"}

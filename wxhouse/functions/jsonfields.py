@@ -6,8 +6,8 @@ decimal, double including NaN, string, boolean, null, object, array):
 
 - the strict validator (the producer's rules) reads all 21 fields as
   variants, coerces numeric strings and integral floats, and names every
-  field that is missing, null or misfit; a corrupt-record column marks text
-  that is not one JSON object;
+  field that is missing, null or misfit; text that is not exactly one
+  JSON object has no fields at all;
 - the lenient reader (the stream consumer) reads numbers with a typed parse
   and only the four text fields as variants, taking a value only when its
   JSON type fits and leaving null otherwise;
@@ -38,11 +38,7 @@ from wxhouse.schemas import (
 from wxhouse.functions.timefns import format_clock, format_utc_text, parse_local_text, parse_utc_wire_text
 
 BODY_MAP_TYPE = T.MapType(T.StringType(), T.VariantType(), True)
-_CORRUPT = "_corrupt_record"
-_FIELDS_AS_VARIANTS = T.StructType(
-    [T.StructField(n, T.VariantType(), True) for n, _ in OBSERVATION_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType(), True)]
-)
+_FIELDS_AS_VARIANTS = T.StructType([T.StructField(n, T.VariantType(), True) for n, _ in OBSERVATION_FIELDS])
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 # A numeric string for a double field: a decimal number with an optional
@@ -50,7 +46,7 @@ _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 # surrounding ASCII white space (space, tab, new line, carriage return, form
 # feed, vertical tab); Java-only forms such as "1.5d" or hex floats are not numbers here.
 _NUMERIC_TEXT = (
-    r"^[ \t\n\r\f\x0B]*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))[ \t\n\r\f\x0B]*$"
+    r"^[ \t\n\r\f\x0B]*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))[ \t\n\r\f\x0B]*\z"
 )
 
 
@@ -58,12 +54,27 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _single_object(text, kind: T.DataType) -> Column:
+    """The text parsed as ``kind``; null unless the whole text is exactly one JSON object.
+
+    The parser stops after the first value, so the text is put into a list with
+    a mark after it. Trailing text, a second object or a missing brace then
+    break the list or hide the mark.
+    """
+    schema = T.StructType([T.StructField("items", T.ArrayType(kind)), T.StructField("end", T.BooleanType())])
+    return F.from_json(F.concat(F.lit('{"items":['), _col(text), F.lit('],"end":true}')), schema, {"allowSingleQuotes": "false"})
+
+
+def _object_of(parsed: Column) -> Column:
+    return F.when(parsed["end"] & (F.size(parsed["items"]) == 1), F.get(parsed["items"], F.lit(0)))
+
+
 def parse_body(text) -> Column:
     """The top-level JSON object as a map of variants; null when the text is not one object.
 
     For one-off reads of a few fields (such as the two times of a post).
     """
-    return F.from_json(_col(text), BODY_MAP_TYPE)
+    return _object_of(_single_object(text, BODY_MAP_TYPE))
 
 
 def _json_type(v: Column) -> Column:
@@ -101,19 +112,18 @@ def _type_col(i: int) -> str:
 def with_parsed_fields(df: DataFrame, text, keep: list[str]) -> DataFrame:
     """``keep`` columns plus, per observation field i, its variant ``_v<i>`` and JSON type ``_t<i>``.
 
-    Also ``_object``: whether the text is one JSON object (text that is not
-    lands in the parser's corrupt-record field). Only the 21 fields are
+    Also ``_object``: whether the text is one JSON object. Only the 21 fields are
     materialized; unknown fields, however long, are skipped by the parser.
     The parse and the type probes are separate projections, so each body is
     parsed once and each value's type is computed once.
     """
     parsed = df.select(
         *keep,
-        F.from_json(_col(text), _FIELDS_AS_VARIANTS, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_b"),
-    )
+        _single_object(text, _FIELDS_AS_VARIANTS).alias("_p"),
+    ).select(*keep, _object_of(F.col("_p")).alias("_b"))
     values = parsed.select(
         *keep,
-        (F.col("_b").isNotNull() & F.col("_b")[_CORRUPT].isNull()).alias("_object"),
+        F.col("_b").isNotNull().alias("_object"),
         *[F.col("_b")[n].alias(_value_col(i)) for i, n in enumerate(OBSERVATION_NAMES)],
     )
     return values.select(
@@ -127,9 +137,16 @@ def with_parsed_fields(df: DataFrame, text, keep: list[str]) -> DataFrame:
 _NUMBER_TOKEN = r"(-?(?:[0-9]+)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)"
 
 
-def _number_token(text: Column, name: str) -> Column:
-    """The literal text of the bare number given for field ``name`` in the JSON text."""
-    return F.regexp_extract(text, '"' + name + r'"\s*:\s*' + _NUMBER_TOKEN, 1)
+def _number_token(text: Column, name: str, value: Column) -> Column:
+    """The literal text of the bare number ``value`` given for field ``name`` in the JSON text.
+
+    Nested objects may hold the same name, so the last token of that value counts.
+    """
+    found = F.regexp_extract_all(text, F.lit('"' + name + r'"\s*:\s*' + _NUMBER_TOKEN), F.lit(1))
+    return F.element_at(F.filter(found, lambda token: token.try_cast("double").eqNullSafe(value)), -1)
+
+
+_DOUBLES_AS_VARIANTS = T.StructType([T.StructField(n, T.VariantType(), True) for n in DOUBLE_FIELDS])
 
 
 def _decode_schema() -> T.StructType:
@@ -155,15 +172,20 @@ def decode_records(df: DataFrame, text, keep: list[str], parse_times: bool = Tru
     stay text.
 
     Numbers are read by a typed parse (the cheap path). The parser also turns
-    the strings "NaN" and "Infinity" into numbers, so a non-finite double is
-    kept only when the field's value in the text is not a quoted string. Text
+    the strings "NaN" and "Infinity" into numbers, so a record with a non-finite
+    double is read again as variants, which tell strings from numbers. Text
     fields are read as variants so that only JSON strings and bare numbers
     are taken; a bare number is given as its literal text in the JSON.
     """
-    parsed = df.select(*keep, _col(text).alias("_text"), F.from_json(_col(text), _decode_schema()).alias("_r"))
+    parsed = df.select(*keep, _col(text).alias("_text"), _single_object(text, _decode_schema()).alias("_p"))
+    parsed = parsed.select(*keep, "_text", _object_of(F.col("_p")).alias("_r"))
+    odd = F.lit(False)
+    for name in DOUBLE_FIELDS:
+        odd = odd | F.isnan(F.col("_r")[name]) | (F.abs(F.col("_r")[name]) == F.lit(float("inf")))
     fields = parsed.select(
         *keep,
         "_text",
+        F.when(odd, _object_of(_single_object("_text", _DOUBLES_AS_VARIANTS))).alias("_doubles"),
         *[F.col("_r")[n].alias(n) for n in OBSERVATION_NAMES],
         *[F.schema_of_variant(F.col("_r")[n]).alias(f"_t_{n}") for n, k in OBSERVATION_FIELDS
           if k not in (DOUBLE, INT)],
@@ -172,12 +194,12 @@ def decode_records(df: DataFrame, text, keep: list[str], parse_times: bool = Tru
     for name, kind in OBSERVATION_FIELDS:
         c = F.col(name)
         if kind == DOUBLE:
-            quoted = F.col("_text").rlike('"' + name + r'"\s*:\s*"')
-            c = F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.when(~quoted, c)).otherwise(c)
+            number = _is_number(F.schema_of_variant(F.col("_doubles")[name]))
+            c = F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.when(number, c)).otherwise(c)
         elif kind != INT:
             t = F.col(f"_t_{name}")
             c = F.when(t == "STRING", F.try_variant_get(c, "$", "string")).when(
-                _is_number(t), _number_token(F.col("_text"), name)
+                _is_number(t), _number_token(F.col("_text"), name, F.try_variant_get(c, "$", "double"))
             )
         out.append(c.alias(name))
     raw = fields.select(*keep, *out)
@@ -222,7 +244,7 @@ def _strict(i: int, kind: str) -> tuple[Column, Column]:
             & (F.abs(as_double) < F.lit(float("inf")))
             & (as_double == F.floor(as_double))
         )
-        digit_string = (t == "STRING") & text.rlike(r"^[+-]?[0-9]+$")
+        digit_string = (t == "STRING") & text.rlike(r"^[+-]?[0-9]+\z")
         value = F.when((t == "BIGINT") | integral_number, as_long).when(digit_string, text.try_cast("long"))
         return value.isNotNull(), value
     fits = t == "STRING"

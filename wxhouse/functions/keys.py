@@ -23,16 +23,16 @@ def message_key(local_clock, location_id) -> Column:
     return message_key_from_text(format_clock(_col(local_clock)), location_id)
 
 
-def message_key_from_text(local_text, location_id) -> Column:
+def message_key_from_text(local_text, location_id, any_id: bool = False) -> Column:
     """The key from the local time as text: '-', ' ' and ':' removed, 14 characters kept,
-    then the id padded to at least 3 digits."""
+    then the id padded to at least 3 digits. With ``any_id`` a large id gives a longer key, not an error."""
     text = _col(local_text)
-    return _key(F.substring(F.translate(text, "- :", ""), 1, 14), text, location_id)
+    return _key(F.substring(F.translate(text, "- :", ""), 1, 14), text, location_id, any_id)
 
 
-def _key(digits: Column, local_time: Column, location_id) -> Column:
+def _key(digits: Column, local_time: Column, location_id, any_id: bool = False) -> Column:
     loc = _col(location_id)
-    checked = F.when(
+    checked = loc if any_id else F.when(
         loc > F.lit(MAX_LOCATION_ID),
         F.raise_error(F.concat(F.lit("location_id too large for a message key: "), loc.cast("string"))),
     ).otherwise(loc)
@@ -46,4 +46,4 @@ def _key(digits: Column, local_time: Column, location_id) -> Column:
 def key_number(key_text) -> Column:
     """A key's digits as a 64-bit integer; null when null, not all digits or out of range."""
     k = _col(key_text)
-    return F.when(k.rlike("^[0-9]+$"), k.try_cast("long"))
+    return F.when(k.rlike(r"^[0-9]+\z"), k.try_cast("long"))

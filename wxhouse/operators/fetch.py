@@ -154,10 +154,15 @@ def fetch_archive(requests: DataFrame, transport: Transport, retries: int = 5, b
 
 
 def fetch_pending(requests: DataFrame, landed: DataFrame, transport: Transport, **kwargs) -> DataFrame:
-    """Fetch only the requests the landed responses do not serve, and add the landed ones."""
+    """The landed responses and one fetch for each parameter set that they do not serve.
+
+    ``status`` is 'landed', 'ok' or 'failed'; failures keep their ``error``, so a
+    caller can store the new responses and see what is still missing.
+    """
     todo = pending_requests(requests, landed)
-    fetched = fetch_archive(todo, transport, **kwargs).where(F.col("status") == "ok")
-    return landed.select(*RESPONSE_SCHEMA.names).unionByName(fetched.select(*RESPONSE_SCHEMA.names))
+    first = todo.groupBy(*REQUEST_PARAMETERS).agg(F.min("request_id").alias("request_id"))
+    fetched = fetch_archive(first, transport, **kwargs)
+    return landed.select(*RESPONSE_SCHEMA.names, F.lit("landed").alias("status")).unionByName(fetched, allowMissingColumns=True)
 
 
 class FolderTransport:
@@ -173,15 +178,20 @@ class FolderTransport:
         self.folder = folder
 
     def __call__(self, request: dict) -> dict:
-        part_dir = os.path.join(self.folder, f"request_id={request['request_id']}")
-        if not os.path.isdir(part_dir):
+        from pyarrow import fs
+
+        # The folder may be a path or a URI of any storage that Arrow reads.
+        uri = self.folder if "://" in self.folder else "file://" + os.path.abspath(self.folder.removeprefix("file:"))
+        store, root = fs.FileSystem.from_uri(uri)
+        part_dir = fs.FileSelector(f"{root}/request_id={request['request_id']}", allow_not_found=True)
+        parts = sorted(f.path for f in store.get_file_info(part_dir) if f.path.endswith(".json"))
+        if not parts:
             raise PermanentFetchError(f"no landed response for request {request['request_id']}")
-        for name in sorted(os.listdir(part_dir)):
-            if name.endswith(".json"):
-                with open(os.path.join(part_dir, name), encoding="utf-8") as fh:
-                    for line in fh:
-                        if line.strip():
-                            return json.loads(line)
+        for path in parts:
+            with store.open_input_stream(path) as stream:
+                for line in stream.read().splitlines():
+                    if line.strip():
+                        return json.loads(line)
         raise PermanentFetchError(f"empty landed response for request {request['request_id']}")
 
 

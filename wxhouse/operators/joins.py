@@ -1,26 +1,18 @@
-"""Joins against a derived lookup table whose size is checked before broadcasting."""
+"""Joins against a derived lookup table that is stored first, so Spark knows its size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wxhouse.session import checkpoint_root
+from wxhouse.session import new_work_dir
 
-# Largest lookup (in rows) that is broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
 
+def join_lookup(big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join ``big`` with a derived ``lookup`` table.
 
-def join_lookup(big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with a derived ``lookup`` table without shuffling ``big`` when the lookup is small.
-
-    The lookup is materialized once in the checkpoint folder (which also cuts
-    its lineage) and counted; it is broadcast only when it has at most
-    ``max_broadcast_rows`` rows, otherwise both sides are shuffled on the keys.
+    The lookup is written to the shared work folder once. Its real size then
+    decides whether Spark broadcasts it or shuffles both sides.
     """
-    checkpoint_root(lookup.sparkSession)
-    stored = lookup.checkpoint(eager=True)
-    if stored.count() <= max_broadcast_rows:
-        return big.join(F.broadcast(stored), keys, how)
-    return big.join(stored, keys, how)
+    path = f"{new_work_dir(lookup.sparkSession, 'lookup')}/table"
+    lookup.write.parquet(path)
+    return big.join(lookup.sparkSession.read.schema(lookup.schema).parquet(path), keys, how)

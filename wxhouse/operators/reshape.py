@@ -27,12 +27,16 @@ def preview_rows(df: DataFrame, n: int = 5, order: list[str] | None = None) -> D
 def sample_rows(df: DataFrame, n: int = 200, seed: int = 42) -> DataFrame:
     """Exactly min(n, row count) rows drawn without replacement, repeatable for a seed.
 
-    Each row gets a pseudo-random rank from a 64-bit hash of the seed and its
-    values, so the draw does not depend on partitioning; the ``n`` smallest
-    ranks are kept with a top-k. Equal rows share a rank and may each be
-    taken. Every row has the same chance of being drawn.
+    Each row gets a pseudo-random rank from a 64-bit hash of the seed, its
+    values and its number among equal rows, so the draw does not depend on
+    partitioning and every row has the same chance, copies included. The ``n``
+    smallest ranks are kept with a top-k.
     """
-    rank = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    ranked = df.withColumn("_rank", rank)
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # Copies are numbered in two steps, so a row with very many needs no long array.
+    blocks = counted.withColumn("_block", F.explode(F.expr("sequence(0L, (_copies - 1) div 1000)")))
+    copies = blocks.withColumn("_copy", F.explode(F.expr("sequence(_block * 1000, least(_block * 1000 + 999, _copies - 1))")))
+    rank = F.xxhash64(F.lit(seed), "_copy", *[F.col(c) for c in df.columns])
+    ranked = copies.select(*df.columns, rank.alias("_rank"))
     ordered = ranked.orderBy(F.col("_rank"), *[F.col(c).asc_nulls_first() for c in df.columns]).limit(n)
     return ordered.drop("_rank")

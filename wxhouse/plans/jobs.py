@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,23 +47,21 @@ def publish_observations(observations: DataFrame, topic_dir: str, rejects_dir: s
     """Validate observations (no field may be null), publish valid ones as keyed messages, keep the rest.
 
     Valid rows are appended to the topic folder; rejected rows, with the names
-    of their null fields, are written under ``rejects_dir``. Both outputs come
-    from one persisted pass, and the counts are observed during the writes.
+    of their null fields, are written under ``rejects_dir``. Each output has a
+    pass of its own: the steps work row by row, so a second read costs less than
+    storing every observation. The counts are observed during the writes.
     """
-    flagged = with_null_fields(observations).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sent_obs = Observation("sent")
-        valid = flagged.where(F.size("errors") == 0).observe(sent_obs, F.count(F.lit(1)).alias("rows"))
-        publish_to_folder(encode_messages(valid.select(*OBSERVATION_NAMES)), topic_dir)
-        rejected = 0
-        if rejects_dir is not None:
-            rej_obs = Observation("rejected")
-            bad = flagged.where(F.size("errors") > 0).observe(rej_obs, F.count(F.lit(1)).alias("rows"))
-            bad.write.mode("append").parquet(rejects_dir)
-            rejected = int(rej_obs.get.get("rows", 0))
-        return PublishResult(sent=int(sent_obs.get.get("rows", 0)), rejected=rejected)
-    finally:
-        flagged.unpersist()
+    flagged = with_null_fields(observations)
+    sent_obs = Observation("sent")
+    valid = flagged.where(F.size("errors") == 0).observe(sent_obs, F.count(F.lit(1)).alias("rows"))
+    publish_to_folder(encode_messages(valid.select(*OBSERVATION_NAMES)), topic_dir)
+    rejected = 0
+    if rejects_dir is not None:
+        rej_obs = Observation("rejected")
+        bad = flagged.where(F.size("errors") > 0).observe(rej_obs, F.count(F.lit(1)).alias("rows"))
+        bad.write.mode("append").parquet(rejects_dir)
+        rejected = int(rej_obs.get.get("rows", 0))
+    return PublishResult(sent=int(sent_obs.get.get("rows", 0)), rejected=rejected)
 
 
 def ingest_archive(responses: DataFrame, gazetteer: DataFrame, topic_dir: str, rejects_dir: str | None = None,

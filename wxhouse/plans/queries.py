@@ -27,7 +27,7 @@ from wxhouse.schemas import observation_schema, staging_schema
 from wxhouse.session import new_work_dir
 from wxhouse.sources import tables
 from wxhouse.sources.csvfiles import read_csv, write_csv
-from wxhouse.sources.topic import publish_to_folder, read_topic_folder, stream_topic_folder
+from wxhouse.sources.topic import publish_to_folder, read_topic_folder, stream_topic_table
 from wxhouse.sources.warehouse import create_database, replace_table
 from wxhouse.streaming import staging as staging_stream
 
@@ -168,7 +168,7 @@ def produce_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Valid posts published as keyed JSON messages with their coerced values."""
     work = new_work_dir(spark, "produce")
     checked = validation.validate_posts(tables.read_posted(spark, folder))
-    key = F.when(F.col("valid"), message_key_from_text(F.col("date"), F.col("location_id")))
+    key = F.when(F.col("valid"), message_key_from_text(F.col("date"), F.col("location_id"), any_id=True))
     out = encode_records(checked, ["post_id", "valid", "errors"], key, times_as_text=True).withColumn(
         "value", F.when(F.col("valid"), F.col("value"))
     )
@@ -198,8 +198,8 @@ def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.decode_messages(tables.read_messages(spark, folder))
 
 
-def _topic_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    return stream_topic_folder(spark, folder, file_glob="topic_messages.parquet", max_files_per_trigger=max_files)
+def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_topic_table(spark, tables.table_path(folder, "topic_messages"))
 
 
 def stream_to_staging(spark: SparkSession, folder: str) -> DataFrame:

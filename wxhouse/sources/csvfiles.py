@@ -9,6 +9,7 @@ parallel; a writer replaces the previous export as a whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Marker for null values; empty text is written as a quoted empty field.
@@ -36,8 +37,12 @@ _OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV export with a header, replacing any earlier export at ``path``."""
-    df.write.mode("overwrite").options(**_OPTIONS).option("emptyValue", '""').csv(path)
+    """Write ``df`` as a CSV export with a header, replacing any earlier export at ``path``.
+
+    Text that starts with a backslash gets another one, so it never equals the null marker.
+    """
+    texts = {c: F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c, t in df.dtypes if t == "string"}
+    df.withColumns(texts).write.mode("overwrite").options(**_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -52,4 +57,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    rows = reader.csv(path)
+    return rows.withColumns({c: F.when(F.startswith(c, F.lit("\\")), F.expr(f"substring(`{c}`, 2)")).otherwise(F.col(c)) for c, t in rows.dtypes if t == "string"})

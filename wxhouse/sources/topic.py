@@ -13,22 +13,36 @@ from pyspark.sql import functions as F
 from wxhouse.schemas import MESSAGE_SCHEMA
 
 
-def to_message_columns(df: DataFrame, topic: str) -> DataFrame:
-    """(key, value) text columns as topic rows; offsets are unique within one publish."""
+def _hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) of a path of any scheme."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def to_message_columns(df: DataFrame, topic: str, first_offset: int = 0) -> DataFrame:
+    """(key, value) text columns as topic rows; offsets are unique and start from ``first_offset``."""
     return df.select(
         F.encode(F.col("key"), "UTF-8").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + first_offset).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 
 
 def publish_to_folder(messages: DataFrame, topic_dir: str, topic: str = "weather-hourly") -> None:
-    """Append (key, value) text messages to a topic folder as binary message rows."""
-    to_message_columns(messages, topic).write.mode("append").parquet(topic_dir)
+    """Append (key, value) text messages to a topic folder as binary message rows.
+
+    Offsets continue after those that the folder holds. One publish at a time
+    may run on a folder.
+    """
+    files, target = _hadoop_path(messages.sparkSession, topic_dir)
+    last = None
+    if files.exists(target):
+        last = read_topic_folder(messages.sparkSession, topic_dir).agg(F.max("offset")).first()[0]
+    to_message_columns(messages, topic, 0 if last is None else last + 1).write.mode("append").parquet(topic_dir)
 
 
 def publish_to_kafka(messages: DataFrame, topic: str, options: dict[str, str]) -> None:
@@ -47,6 +61,19 @@ def read_topic_folder(spark: SparkSession, topic_dir: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(topic_dir)
 
 
+#: Files in one micro-batch of a stored topic table.
+FILES_PER_BATCH = 200
+
+
+def stream_topic_table(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """A stored topic table as a stream: a folder of part files, or a single file."""
+    files, target = _hadoop_path(spark, path)
+    if files.getFileStatus(target).isDirectory():
+        return stream_topic_folder(spark, path, max_files_per_trigger=max_files_per_trigger)
+    # Spark streams folders only, so a single file is picked out of its own.
+    return stream_topic_folder(spark, path.rpartition("/")[0], path.rpartition("/")[2], max_files_per_trigger)
+
+
 def stream_topic_folder(spark: SparkSession, topic_dir: str, file_glob: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The messages of a topic folder as a stream from the earliest file.
