@@ -12,6 +12,7 @@ from wxhouse.llm.decontamination import benchmark_overlap
 from wxhouse.llm.jaccard_join import similar_groups
 from wxhouse.llm.packing import packed_sequences
 from wxhouse.llm.personal_data import personal_data
+from wxhouse.llm.repeated_text import without_repeats
 from wxhouse.llm.token_counts import token_counts
 from wxhouse.llm.vector_search import top_products
 from wxhouse.sources.tables import read_table
@@ -71,3 +72,9 @@ def exact_vector_search(spark: SparkSession, folder: str) -> DataFrame:
     finite = F.expr("embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
     vectors = read_table(spark, folder, "embeddings").where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return top_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages of 50 bytes that an earlier document has."""
+    kept = without_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
