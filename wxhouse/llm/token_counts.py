@@ -32,6 +32,8 @@ class _Lengths(dict):
 
         super().__init__(frequent)
         self._encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
+        # A lone space at the end of a text: the library gives no tokens for an empty text.
+        self[""] = len(self._encode("a ")) - len(self._encode("a"))
 
     def __missing__(self, word: str) -> int:
         count = len(self._encode(word))
