@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 #: Documents packed together, on average. Each group can waste about one sequence.
 GROUP_DOCUMENTS = 12_000
-#: A group's search may fill this many times its bins; then the best solution so far counts.
-SEARCH_ROUNDS = 3
+#: Limits of a group's search, after which the best solution so far counts: bins filled beyond the first
+#: solution, fillings tried for one bin, and fillings of one bin rejected because another dominates them.
+MORE_BINS, FILLINGS, REJECTED = 1_000, 50, 200
 
 #: How byte-level tokenizers split a text before they merge bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -154,7 +155,7 @@ def fewest_bins(counts: list[int], room: int) -> list[list[int]]:
     """Bins of item sizes for ``counts[size]`` items of each size, as few as the search finds."""
     best = best_fit(counts, room)
     total = sum(n * c for n, c in enumerate(counts))
-    least, steps = least_bins(counts, room), SEARCH_ROUNDS * len(best) + 500
+    least, steps = least_bins(counts, room), len(best) + MORE_BINS
     left, items, wasted, deeper = list(counts), sum(counts), 0, True
     #: For each open bin: its longest item, how many fillings were tried, the waste and items of the last.
     bins: list[tuple[int, int, int, list[int]]] = []
@@ -175,7 +176,7 @@ def fewest_bins(counts: list[int], room: int) -> list[list[int]]:
                 left[n] += 1
         else:
             break
-        filling = next(islice(_fillings(left, room - longest), tried, None), None)
+        filling = next(islice(_fillings(left, room - longest), tried, None), None) if tried < FILLINGS else None
         waste = 0 if filling is None else room - longest - sum(filling)
         deeper = filling is not None and wasted + waste <= (len(best) - 1) * room - total
         if deeper:
@@ -213,6 +214,7 @@ def _fillings(left: list[int], room: int) -> Iterator[list[int]]:
             if not sums[i] >> target & 1:
                 return
 
+    rejected = 0
     for waste in range(room + 1):
         if sums[-1] >> (room - waste) & 1:
             for filling in exact(room - waste, len(sizes)):
@@ -220,5 +222,7 @@ def _fillings(left: list[int], room: int) -> Iterator[list[int]]:
                 own = sorted(set(filling))
                 pairs = {a + b for i, a in enumerate(own) for b in own[i + (filling.count(a) < 2) :]}
                 larger = {n + more for n in own for more in range(1, waste + 1)} | {n + more for n in pairs for more in range(waste + 1)}
-                if not any(left[n] > filling.count(n) for n in larger):
+                if rejected < REJECTED and any(left[n] > filling.count(n) for n in larger):
+                    rejected += 1
+                else:
                     yield filling
