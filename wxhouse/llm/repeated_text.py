@@ -4,12 +4,13 @@ A passage is repeated when 50 of its bytes also start in a document with a
 smaller id. Two equal 50-byte strings have the same smallest hash among the
 shorter strings inside them, so texts are cut into short *segments* around
 those smallest hashes, and only segments with the same one need comparing.
-Segments whose hash one document alone has are left out at once.
+Segments whose hash one document alone has are left out at once. The others
+travel as digests; bytes are only read for hashes with several different ones.
 
 Each task gets a bounded number of different segments, makes the transform of
 each small shard of them, and merges the shards: starting from shard after
-shard, the interleaving of their suffixes is refined once for every byte of
-depth. Suffixes that are still together after 50 refinements share 50 bytes.
+shard, the interleaving of their suffixes is refined once for every two bytes
+of depth. Suffixes that are still together at depth 50 share 50 bytes.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from wxhouse.llm.worktables import stored
 SLOTS = 1 << 26
 #: Different segments in one task's comparison, on average, and in one of its shards.
 GROUP_SEGMENTS, SHARD_SEGMENTS = 4_000, 500
+#: Symbols of UTF-8 text, whose highest byte is 244, with the mark at its end. Two of them fit into 16 bits.
+SYMBOLS = 246
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -44,8 +47,8 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     while width < choices:
         step = min(width, choices - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    row = np.searchsorted(offsets, np.arange(n), side="right") - 1
-    inside = np.arange(n) + length <= offsets[row + 1]
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
+    inside = np.arange(length, n + length) <= offsets[row + 1]
     change = np.ones(n, bool)
     change[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1]) | (inside[1:] != inside[:-1])
     # Periodic text keeps one hash for long; such runs are cut as well.
@@ -61,27 +64,30 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
 def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Burrows-Wheeler transform of texts in sorted order, and where in their concatenation each suffix begins.
 
-    Every text ends with a mark below all bytes, so symbols are bytes plus 1.
+    Every text ends with a mark below all bytes, and its last symbols come
+    before its first. The transform has the two symbols before each suffix, as
+    one number, so that a merge goes two symbols deeper at a time.
     """
-    whole = b"".join(t + b"\0" for t in texts)
-    ends = np.repeat(np.cumsum([len(t) + 1 for t in texts]), [len(t) + 1 for t in texts]) - 1
-    symbols = np.frombuffer(whole, np.uint8).astype(np.int16) + 1
-    symbols[np.unique(ends)] = 0
-    order = np.array(sorted(range(len(whole)), key=lambda p: whole[p : ends[p]]), np.int64)
-    before = order - 1
-    starts = np.append(0, np.unique(ends)[:-1] + 1)
-    at_start = np.isin(order, starts)
-    before[at_start] = ends[order[at_start]]
-    return symbols[before], order
+    sizes = np.array([len(t) + 1 for t in texts])
+    # UTF-8 has no byte 255; adding 1 makes it the lowest.
+    whole = np.frombuffer(b"".join(t + b"\xff" for t in texts), np.uint8) + np.uint8(1)
+    first, own = np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(sizes, sizes)
+    place = np.arange(len(whole)) - first
+    width = int(sizes.max())
+    suffixes = np.lib.stride_tricks.sliding_window_view(np.append(whole, np.zeros(width - 1, np.uint8)), width).copy()
+    suffixes[np.arange(width) >= (own - place)[:, None]] = 0
+    order = np.argsort(suffixes.view(f"S{width}").ravel(), kind="stable")
+    pairs = whole[first + (place - 2) % own].astype(np.uint16) * SYMBOLS + whole[first + (place - 1) % own]
+    return pairs[order], order
 
 
 def merged(shards: list[tuple[np.ndarray, np.ndarray]], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each suffix of all shards begins, in order of its first ``depth`` symbols, and the number of its group of equals."""
-    sizes = [len(symbols) for symbols, _ in shards]
-    source = np.repeat(np.arange(len(shards)), sizes)
-    symbols = np.concatenate([s for s, _ in shards])
+    sizes = [len(pairs) for pairs, _ in shards]
+    source = np.repeat(np.arange(len(shards), dtype=np.min_scalar_type(len(shards))), sizes)
+    pairs = np.concatenate([s for s, _ in shards])
     group = np.zeros(len(source), np.int64)
-    for _ in range(depth):
+    for symbols in [pairs % SYMBOLS] * (depth % 2) + [pairs] * (depth // 2):
         # Each shard's transform is read in its own order, at the places the interleaving gives it.
         read = np.empty_like(symbols)
         read[np.argsort(source, kind="stable")] = symbols
@@ -136,37 +142,23 @@ def without_repeats(documents: DataFrame, length: int = 50, id_column: str = "do
 
     known = docs.where("id is not null")
     held = known.mapInArrow(hashes, "id long, hash long").groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    slots = held.select(F.expr(f"pmod(hash, {SLOTS})").alias("slot"))
-    words = slots.groupBy(F.expr("slot div 32").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")).toArrow()
-    table = np.zeros(SLOTS // 32, np.int64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = spark.sparkContext.broadcast(table.astype(np.uint32))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in text_blocks(batch.column("text")):
-                row, value, start, windows = segments(data, offsets, length)
-                slots = value % SLOTS
-                use = (shared.value[slots // 32] >> (slots % 32).astype(np.uint32)) & 1 == 1
-                row, value, start, windows = row[use], value[use], start[use], windows[use]
-                texts = [data[a:b].tobytes() for a, b in zip(start.tolist(), (start + windows + length - 1).tolist())]
-                yield pa.record_batch([batch.column("id").take(pa.array(row + first)), pa.array(value), pa.array(start - offsets[row]), pa.array(texts, pa.binary())], ["id", "hash", "start", "segment"])
-
-    found = stored(known.mapInArrow(cut, "id long, hash long, start long, segment binary"), "segments")
-    different = found.groupBy("hash", "segment").agg(F.min("id").alias("first_id"))
-    several = different.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    compared = stored(different.join(several, "hash", "left_semi"), "segments")
+    found = stored(known.mapInArrow(_cutter(_slots(held), length, False), "id long, hash long, digest long, start int, size int"), "segments")
+    different = stored(found.groupBy("hash", "digest").agg(F.min("id").alias("first_id")), "segments")
+    several = _slots(different.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"))
+    compared = stored(
+        known.mapInArrow(_cutter(several, length, True), "id long, hash long, digest long, segment binary")
+        .groupBy("hash", "digest", "segment").agg(F.min("id").alias("first_id")), "segments")
     groups = max(1, -(-compared.count() // GROUP_SEGMENTS))
 
     def compare(rows: pa.Table) -> pa.Table:
         windows = earlier_windows(rows["segment"].to_pylist(), rows["first_id"].to_numpy(), length)
-        return rows.select(["hash", "segment"]).append_column("earlier", pa.array(windows, pa.list_(pa.int64())))
+        return rows.select(["hash", "digest"]).append_column("earlier", pa.array(windows, pa.list_(pa.int64())))
 
-    earlier = compared.withColumn("part", F.pmod(F.xxhash64("hash"), F.lit(groups))).groupBy("part").applyInArrow(compare, "hash long, segment binary, earlier array<long>").where("size(earlier) > 0")
+    earlier = compared.withColumn("part", F.pmod(F.xxhash64("hash"), F.lit(groups))).groupBy("part").applyInArrow(compare, "hash long, digest long, earlier array<long>").where("size(earlier) > 0")
     # A later copy of a segment goes as a whole; its first owner loses only what other segments had before.
-    marked = found.join(different, ["hash", "segment"]).join(earlier, ["hash", "segment"], "left")
-    span = lambda a, b: F.struct(a.alias("start"), b.alias("end"))
-    spans = F.when(F.col("id") > F.col("first_id"), F.array(span(F.col("start"), F.col("start") + F.length("segment")))).otherwise(
+    marked = found.join(different, ["hash", "digest"]).join(earlier, ["hash", "digest"], "left")
+    span = lambda a, b: F.struct(a.cast("long").alias("start"), b.cast("long").alias("end"))
+    spans = F.when(F.col("id") > F.col("first_id"), F.array(span(F.col("start"), F.col("start") + F.col("size")))).otherwise(
         F.transform("earlier", lambda w: span(F.col("start") + w, F.col("start") + w + length)))
     ranges = marked.select("id", F.explode(spans).alias("span")).groupBy("id").agg(F.collect_list("span").alias("spans"))
 
@@ -175,12 +167,7 @@ def without_repeats(documents: DataFrame, length: int = 50, id_column: str = "do
             sizes, removed, counts, digests = [], [], [], []
             for text, spans in zip(batch.column("text"), batch.column("spans")):
                 data = (text.as_py() or "").encode()
-                runs: list[list[int]] = []
-                for a, b in sorted((s["start"], s["end"]) for s in spans.as_py() or []):
-                    if runs and a <= runs[-1][1]:
-                        runs[-1][1] = max(runs[-1][1], b)
-                    else:
-                        runs.append([a, b])
+                runs = _joined(spans.values) if spans.is_valid else []
                 edges = [0, *(x for run in runs for x in run), len(data)]
                 digests.append(hashlib.sha256(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))).hexdigest())
                 sizes.append(len(data)), counts.append(sum(b - a for a, b in runs)), removed.append([{"start": a, "end": b} for a, b in runs])
@@ -188,3 +175,43 @@ def without_repeats(documents: DataFrame, length: int = 50, id_column: str = "do
 
     out = docs.join(ranges, "id", "left").mapInArrow(keep, "id long, n_bytes long, removed array<struct<start:long,end:long>>, n_removed long, kept_sha256 string")
     return out.withColumnRenamed("id", id_column)
+
+
+def _slots(hashes: DataFrame):
+    """A broadcast table of ``SLOTS`` bits in which the slots of the hashes are set."""
+    slots = hashes.select(F.expr(f"pmod(hash, {SLOTS})").alias("slot"))
+    words = slots.groupBy(F.expr("slot div 32").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")).toArrow()
+    table = np.zeros(SLOTS // 32, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return hashes.sparkSession.sparkContext.broadcast(table.astype(np.uint32))
+
+
+def _cutter(slots, length: int, with_bytes: bool):
+    """Segments whose hash has its slot set: their bytes, or only where they lie."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_blocks(batch.column("text")):
+                row, value, start, windows = segments(data, offsets, length)
+                slot = value % SLOTS
+                use = (slots.value[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1
+                row, value, start, end = row[use], value[use], start[use], (start + windows)[use] + length - 1
+                columns = {"id": batch.column("id").take(pa.array(row + first)), "hash": pa.array(value), "digest": pa.array(RunningHash(data)(start, end).view(np.int64))}
+                if with_bytes:
+                    columns["segment"] = pa.array([data[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist())], pa.binary())
+                else:
+                    columns |= {"start": pa.array((start - offsets[row]).astype(np.int32)), "size": pa.array((end - start).astype(np.int32))}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return cut
+
+
+def _joined(spans: pa.StructArray) -> list[tuple[int, int]]:
+    """Overlapping or touching spans as one, in order."""
+    starts, ends = spans.field("start").to_numpy(), spans.field("end").to_numpy()
+    if not len(starts):
+        return []
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    apart = starts[1:] > ends[:-1]
+    return list(zip(starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist()))
