@@ -42,8 +42,7 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     if n <= 0:
         none = np.zeros(0, np.int64)
         return none, none, none, none
-    starts = np.arange(len(data) - inner + 1)
-    least, width = RunningHash(data)(starts, starts + inner), 1
+    least, width = RunningHash(data).each(inner), 1
     while width < choices:
         step = min(width, choices - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step

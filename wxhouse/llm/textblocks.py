@@ -1,19 +1,21 @@
 """Vectorised access to a column of texts: raw UTF-8 bytes, words and their hashes.
 
 Python tasks that hash or scan whole texts work on the column's own byte
-buffer, a few megabytes at a time, so memory does not depend on how many rows
+buffer, a block at a time, so memory does not depend on how many rows
 an Arrow batch holds. A row longer than a block forms a block by itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+#: Small enough for the arrays of a block to stay in a processor's cache.
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -71,23 +73,38 @@ def word_bounds(separator: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0 to n of the base of running hashes, and of its inverse."""
+    values = []
+    for base in (_BASE, pow(_BASE, -1, _MASK + 1)):
+        power = np.full(n + 1, base, np.uint64)
+        power[0] = 1
+        values.append(np.multiply.accumulate(power, out=power))
+    return values[0], values[1]
+
+
+@cache
+def _block_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(BLOCK_BYTES)
+
+
 class RunningHash:
     """64-bit polynomial hashes of any byte ranges of one block."""
 
     def __init__(self, data: np.ndarray):
         n = len(data)
-        power = np.full(n + 1, _BASE, np.uint64)
-        power[0] = 1
-        np.multiply.accumulate(power, out=power)
+        power, self._inverse = _block_powers() if n <= BLOCK_BYTES else _powers(n)
         self._sums = np.zeros(n + 1, np.uint64)
         np.cumsum(_BYTE_VALUE[data] * power[:n], out=self._sums[1:])
-        inverse = np.full(n + 1, pow(_BASE, -1, _MASK + 1), np.uint64)
-        inverse[0] = 1
-        self._inverse = np.multiply.accumulate(inverse, out=inverse)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix64((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
 
+    def each(self, width: int) -> np.ndarray:
+        """Hashes of all ranges of ``width`` bytes, in order."""
+        n = len(self._sums) - width
+        return mix64((self._sums[width:] - self._sums[:n]) * self._inverse[:n])
+
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
