@@ -69,7 +69,8 @@ def packed_sequences(documents: DataFrame, tokenizer_file: str, length: int = 10
     groups = max(1, -(-documents.count() // GROUP_DOCUMENTS))
     pieces = texts.mapInArrow(_cutter(shared, length, end_id), f"id {kind}, first long, checks array<long>")
     # Rows of one id may be many, so the checksum takes part in the choice of the group.
-    packed = pieces.withColumn("pack", F.expr(f"pmod(xxhash64(id, first, checks), {groups})")).groupBy("pack").applyInArrow(
+    # A group has few bytes but much work, so its rows are dealt by number and not joined with other groups' by size.
+    packed = pieces.withColumn("pack", F.expr(f"pmod(xxhash64(id, first, checks), {groups})")).repartition(groups, "pack").groupBy("pack").applyInArrow(
         _packer(length), f"id {kind}, first long, checks array<long>, sequence long, place long, more long")
     piece, first = F.col("piece").cast("long"), F.col("first")
     return packed.select("*", F.posexplode("checks").alias("piece", "ids_crc32")).select(
