@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wxhouse.operators import models
-from wxhouse.operators.archive import normalize_observations
+from wxhouse.operators.archive import normalize_observations, with_shape_check
 from wxhouse.operators.geo import DEFAULT_MAX_KM, reverse_geocode
 from wxhouse.operators.messages import encode_messages, with_null_fields
 from wxhouse.sources.csvfiles import read_csv, write_csv
-from wxhouse.sources.topic import publish_to_folder
+from wxhouse.sources.topic import FILES_PER_BATCH, publish_to_folder, stream_topic_folder
 from wxhouse.sources.warehouse import replace_table, replace_view
 from wxhouse.schemas import OBSERVATION_NAMES, observation_schema
+from wxhouse.streaming import staging as staging_stream
 
 
 @dataclass
@@ -64,9 +65,19 @@ def publish_observations(observations: DataFrame, topic_dir: str, rejects_dir: s
     return PublishResult(sent=int(sent_obs.get.get("rows", 0)), rejected=rejected)
 
 
+def keep_malformed(responses: DataFrame, path: str) -> None:
+    """Append the responses that cannot be unnested to ``path``, whole, with the variables at fault."""
+    with_shape_check(responses).where(F.size("bad_variables") > 0).write.mode("append").parquet(path)
+
+
 def ingest_archive(responses: DataFrame, gazetteer: DataFrame, topic_dir: str, rejects_dir: str | None = None,
-                   max_km: float = DEFAULT_MAX_KM) -> PublishResult:
-    """Landed responses to validated, keyed messages in the topic folder."""
+                   max_km: float = DEFAULT_MAX_KM, malformed_dir: str | None = None) -> PublishResult:
+    """Landed responses to validated, keyed messages in the topic folder.
+
+    Malformed responses have no observations; they are kept under ``malformed_dir``.
+    """
+    if malformed_dir is not None:
+        keep_malformed(responses, malformed_dir)
     return publish_observations(archive_observations(responses, gazetteer, max_km), topic_dir, rejects_dir)
 
 
@@ -114,6 +125,22 @@ def build_models(spark: SparkSession, warehouse_table: str, database: str) -> Da
     )
 
 
+def ingest_step(responses: DataFrame, gazetteer: DataFrame, work_dir: str) -> PublishResult:
+    """Append the landed responses' messages to the topic under ``work_dir``, and what is set aside beside it."""
+    return ingest_archive(responses, gazetteer, f"{work_dir}/topic", rejects_dir=f"{work_dir}/rejected",
+                          malformed_dir=f"{work_dir}/malformed")
+
+
+def stream_step(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Decode the topic's new messages into the staging folder under ``work_dir``; returns all staging rows."""
+    staging_dir, progress = f"{work_dir}/staging", f"{work_dir}/progress"
+    staging_stream.run_to_end(
+        stream_topic_folder(spark, f"{work_dir}/topic", max_files_per_trigger=FILES_PER_BATCH),
+        staging_stream.folder_writer(staging_dir, progress), progress,
+    )
+    return staging_stream.read_staging_folder(spark, staging_dir)
+
+
 def daily_chain(spark: SparkSession, responses: DataFrame, gazetteer: DataFrame, work_dir: str,
                 database: str) -> DataFrame:
     """The whole chain in order; returns the fact view.
@@ -122,16 +149,10 @@ def daily_chain(spark: SparkSession, responses: DataFrame, gazetteer: DataFrame,
     2. stream that topic into a staging folder (resumable from its progress);
     3. refresh the warehouse table ``<database>.weather_staging``;
     4. rebuild the dimension and rollup tables and the fact view.
-    """
-    from wxhouse.sources.topic import stream_topic_folder
-    from wxhouse.streaming import staging as staging_stream
 
-    topic = f"{work_dir}/topic"
-    ingest_archive(responses, gazetteer, topic, rejects_dir=f"{work_dir}/rejected")
-    staging_dir = f"{work_dir}/staging"
-    progress = f"{work_dir}/progress"
-    staging_stream.run_to_end(
-        stream_topic_folder(spark, topic), staging_stream.folder_writer(staging_dir, progress), progress
-    )
-    refresh_warehouse(staging_stream.read_staging_folder(spark, staging_dir), f"{database}.weather_staging")
+    The same folders and database serve every run: the stream goes on where it
+    stopped, and messages sent again do not change the fact.
+    """
+    ingest_step(responses, gazetteer, work_dir)
+    refresh_warehouse(stream_step(spark, work_dir), f"{database}.weather_staging")
     return build_models(spark, f"{database}.weather_staging", database)

@@ -110,7 +110,9 @@ def pending_fetches(spark: SparkSession, folder: str) -> DataFrame:
 def extract_archive_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Observations from every landed response, exported as CSV and read back."""
     work = new_work_dir(spark, "archive-csv")
-    obs = jobs.archive_observations(tables.read_responses(spark, folder), tables.read_gazetteer(spark, folder))
+    responses = tables.read_responses(spark, folder)
+    jobs.keep_malformed(responses, os.path.join(work, "malformed"))
+    obs = jobs.archive_observations(responses, tables.read_gazetteer(spark, folder))
     path = os.path.join(work, "observations_csv")
     jobs.export_observations_csv(obs, path)
     return jobs.read_observations_csv(spark, path)
@@ -122,7 +124,7 @@ def ingest_archive(spark: SparkSession, folder: str) -> DataFrame:
     topic = os.path.join(work, "topic")
     jobs.ingest_archive(
         tables.read_responses(spark, folder), tables.read_gazetteer(spark, folder), topic,
-        rejects_dir=os.path.join(work, "rejected"),
+        rejects_dir=os.path.join(work, "rejected"), malformed_dir=os.path.join(work, "malformed"),
     )
     return read_topic_folder(spark, topic).select(F.col("key").cast("string"), F.col("value").cast("string"))
 
@@ -137,7 +139,9 @@ def rejected_observations(spark: SparkSession, folder: str) -> DataFrame:
 def publish_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """The observation CSV export replayed through validation and published as messages."""
     work = new_work_dir(spark, "csv-publish")
-    obs = jobs.archive_observations(tables.read_responses(spark, folder), tables.read_gazetteer(spark, folder))
+    responses = tables.read_responses(spark, folder)
+    jobs.keep_malformed(responses, os.path.join(work, "malformed"))
+    obs = jobs.archive_observations(responses, tables.read_gazetteer(spark, folder))
     path = os.path.join(work, "observations_csv")
     jobs.export_observations_csv(obs, path)
     topic = os.path.join(work, "topic")
