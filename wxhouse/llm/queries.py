@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wxhouse.llm import language_id
 from wxhouse.llm.decontamination import benchmark_overlap
 from wxhouse.llm.jaccard_join import similar_groups
+from wxhouse.llm.lexical_search import ranked_matches
 from wxhouse.llm.packing import packed_sequences
 from wxhouse.llm.personal_data import personal_data
 from wxhouse.llm.repeated_text import without_repeats
@@ -78,3 +79,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without passages of 50 bytes that an earlier document has."""
     kept = without_repeats(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def ranked_lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their terms."""
+    return ranked_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)
