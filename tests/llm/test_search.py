@@ -5,6 +5,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from wxhouse.llm import hard_negatives as hard_negatives_module
 from wxhouse.llm import lexical_search
 from wxhouse.llm.lexical_search import ranked_matches
 
@@ -59,8 +64,6 @@ def test_scores_added_in_parts_keep_the_best():
     best = lexical_search._Best(2, 3)
     draw = random.Random(1)
     rows = [(i, draw.randrange(9), draw.randrange(9)) for i in range(500)]
-    import numpy as np
-
     for k in range(0, 500, 10):
         part = np.array(rows[k : k + 10])
         best.add(part[:, 1:].astype(float), part[:, 0])
@@ -74,3 +77,55 @@ def test_empty_tables_rank_nothing(spark):
     docs, items = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([(1, "a b")], "item_id int, text string")
     assert ranked_matches(docs, items).count() == 0
     assert ranked_matches(items.withColumnRenamed("item_id", "doc_id"), items.limit(0)).count() == 0
+
+
+def brute_negatives(anchors, rows, positives, negatives, low, high):
+    """(anchor, positive, rank, negative, positive score, negative score) by comparing everything."""
+    width = max(len(v) for _, v, _ in rows)
+    full = np.array([list(v) + [0] * (width - len(v)) for _, v, _ in rows])
+    out = []
+    for a, vector, label in anchors:
+        scores = full @ np.array(list(vector) + [0] * (width - len(vector)))
+        ranked = sorted((-int(s), i, other) for s, (i, _, other) in zip(scores, rows) if i != a)
+        for score, positive, _ in [r for r in ranked if r[2] == label][:positives]:
+            fitting = [(i, -s) for s, i, other in ranked if other != label and low * -score <= 100 * -s <= high * -score]
+            out += [(a, positive, rank, i, -score, s) for rank, (i, s) in enumerate(fitting[:negatives], 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("sizes", [{}, {"VECTOR_NUMBERS": 6 * 90, "QUERY_NUMBERS": 6 * 7, "SAMPLE_NUMBERS": 6 * 50}])
+def test_hard_negatives_equal_brute_force(spark, monkeypatch, sizes):
+    draw = np.random.default_rng(4)
+    centres = draw.integers(-60, 60, (12, 6))
+    rows = [(i, (centres[i % 12] + draw.integers(-9, 9, 6)).tolist(), int(draw.integers(0, 3))) for i in range(700)]
+    rows += [(1000 + i, rows[0][1], i % 2) for i in range(200)]  # many ties
+    rows += [(3000, [5, 5], 1), (3050, [], 1), (3001, [0] * 6, 2)]
+    odd = [(3100, None, 1), (3150, [1, None], 1), (None, [1] * 6, 1), (3200, [1] * 6, None)]
+    for name, value in sizes.items():  # so that there are several parts, chunks and blocks
+        monkeypatch.setattr(hard_negatives_module, name, value)
+    table = spark.createDataFrame(rows + odd, "vec_id long, vector array<long>, label int").repartition(3)
+    got = sorted(map(tuple, hard_negatives_module.hard_negatives(table.where("vec_id % 50 = 0"), table, 4, 3).collect()))
+    expected = brute_negatives([r for r in rows if r[0] % 50 == 0], rows, 4, 3, 50, 95)
+    assert got == expected and len(got) > 100
+
+
+def test_hard_negatives_of_nothing(spark):
+    none = spark.createDataFrame([], "vec_id long, vector array<long>, label int")
+    one = spark.createDataFrame([(1, [1, 2], 1)], none.schema)
+    assert hard_negatives_module.hard_negatives(none, none).count() == 0
+    assert hard_negatives_module.hard_negatives(one, one).count() == 0
+
+
+def test_rings_skip_siblings_and_lose_nothing():
+    draw = np.random.default_rng(6)
+    values = (np.eye(8)[draw.integers(0, 8, 6000)] * 900 + draw.integers(0, 30, (6000, 8))).astype(float)
+    ids, labels = np.arange(6000), draw.integers(0, 2, 6000)
+    queries = pa.table({"anchor": ids[:60], "label": labels[:60], "vector": values[:60].tolist(), "low": np.full(60, 3e5), "high": np.full(60, 7.9e5)})
+    search = hard_negatives_module.WindowSearch(queries, 8, 3, same_label=False)
+    search.search(values, ids, labels, float((values**2).sum(1).max()))
+    for q in range(60):
+        scores = values @ values[q]
+        fits = (scores >= 3e5) & (scores <= 7.9e5) & (labels != labels[q])
+        expected = sorted(zip(-scores[fits], ids[fits]))[:3]
+        assert [(-s, i) for s, i in zip(search.scores[q], search.ids[q]) if s > -np.inf] == expected
+    assert search.compared < 0.3 * 60 * 6000

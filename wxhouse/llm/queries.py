@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wxhouse.llm import language_id
 from wxhouse.llm.decontamination import benchmark_overlap
+from wxhouse.llm.hard_negatives import hard_negatives
 from wxhouse.llm.jaccard_join import similar_groups
 from wxhouse.llm.lexical_search import ranked_matches
 from wxhouse.llm.packing import packed_sequences
@@ -68,10 +69,15 @@ def language_identification(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.with_language(documents.select("doc_id", "text", "held_out"), model).drop("text")
 
 
+def _whole_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored vectors without null or infinite components, as ``vector``, in steps of 1/256."""
+    finite = F.expr("embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    return read_table(spark, folder, "embeddings").where(finite).withColumn("vector", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
+
+
 def exact_vector_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 largest inner products of every fiftieth vector with all others, on components in steps of 1/256."""
-    finite = F.expr("embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-    vectors = read_table(spark, folder, "embeddings").where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    vectors = _whole_vectors(spark, folder).select("vec_id", "vector")
     return top_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
@@ -84,3 +90,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_lexical_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each benchmark item best by their terms."""
     return ranked_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)
+
+
+def hard_negative_mining(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector and its 5 nearest of the same label, 3 of other labels with half to 95 % of that score.
+
+    Every seventh vector gets the next label first, so that some near vectors differ in label.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _whole_vectors(spark, folder).select("vec_id", "vector", label.alias("label"))
+    return hard_negatives(vectors.where("vec_id % 50 = 0"), vectors, positives=5, negatives=3, low_percent=50, high_percent=95)
