@@ -5,11 +5,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wxhouse.llm import jaccard_join, repeated_text
 from wxhouse.llm.components import connected_components
 from wxhouse.llm.jaccard_join import similar_groups
+from wxhouse.llm.near_copies import _comparer, near_copies, sketch_size
 from wxhouse.llm.repeated_text import without_repeats
 from wxhouse.llm.vector_search import DualSearch, top_products
 
@@ -60,6 +62,41 @@ def test_empty_table_has_no_groups(spark):
     assert similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+@pytest.mark.parametrize("width,percent", [(3, 85), (5, 80)])
+def test_near_copies_equal_brute_force(spark, width, percent):
+    draw = random.Random(percent)
+    texts = made_up_texts()
+    # Two groups that share a long passage, so that their lists overlap but their sets differ.
+    passage = [f"p{draw.randrange(10**6)}" for _ in range(90)]
+    for group in range(2):
+        rest = [f"g{draw.randrange(10**6)}" for _ in range(70)]
+        texts += [" ".join([*passage, *rest[: 70 - draw.randrange(5)], f"e{k}"]) for k in range(12)]
+    expected = brute_groups(texts, width, percent)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies(frame(spark, texts), width, percent).collect()}
+    assert got == expected
+
+
+def test_near_copies_with_repeated_rows_and_missing_ids(spark):
+    rows = [(5, "a b c d e f"), (5, "a b c d e f"), (None, "A b c d e f"), (2, "a b  c d e f"), (None, "x y"), (None, None), (7, None), (8, "")]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(
+        [(5, 4, 2, False), (5, 4, 2, False), (None, 4, 2, None), (2, 4, 2, True), (None, 1, None, None), (None, 0, None, None), (7, 0, 7, True), (8, 0, 8, True)], key=repr)
+    assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_blocks_link_all_similar_sets():
+    draw = np.random.default_rng(9)
+    base = [np.unique(draw.integers(0, 2**60, 200)) for _ in range(3)]
+    sets = [np.sort(np.append(b[draw.random(len(b)) > 0.03], draw.integers(0, 2**60, 4))) for b in base for _ in range(8)]
+    size = sketch_size(85)
+    half = lambda is_left: [{"is_left": is_left, "set": i, "label": i, "sketch": (s[:size]).tolist(), "shingles": s.tolist()} for i, s in enumerate(sets)]
+    links = _comparer(size, 85)(pa.Table.from_pylist(half(True) + half(False)))
+    group = list(range(len(sets)))
+    for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
+        group = [group[b] if g == group[a] else g for g in group]
+    assert len(links) == 21 and [len(set(group[k : k + 8])) for k in (0, 8, 16)] == [1, 1, 1]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     labels = {r["node"]: r["label"] for r in connected_components(edges).collect()}

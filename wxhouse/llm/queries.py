@@ -12,6 +12,7 @@ from wxhouse.llm.decontamination import benchmark_overlap
 from wxhouse.llm.hard_negatives import hard_negatives
 from wxhouse.llm.jaccard_join import similar_groups
 from wxhouse.llm.lexical_search import ranked_matches
+from wxhouse.llm.near_copies import near_copies
 from wxhouse.llm.packing import packed_sequences
 from wxhouse.llm.personal_data import personal_data
 from wxhouse.llm.repeated_text import without_repeats
@@ -100,3 +101,8 @@ def hard_negative_mining(spark: SparkSession, folder: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = _whole_vectors(spark, folder).select("vec_id", "vector", label.alias("label"))
     return hard_negatives(vectors.where("vec_id % 50 = 0"), vectors, positives=5, negatives=3, low_percent=50, high_percent=95)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of 3-word shingles have a Jaccard similarity of 0.85 or more, and the one to keep."""
+    return near_copies(read_table(spark, folder, "documents"), width=3, percent=85)
