@@ -32,7 +32,7 @@ from wxhouse.llm.textblocks import mix64, shingles, text_blocks
 from wxhouse.llm.worktables import stored
 
 #: Shingles of all sets on either side of a block of comparisons, on average, and sets at most.
-BLOCK_SHINGLES, BLOCK_SETS = 1 << 18, 512
+BLOCK_SHINGLES, BLOCK_SETS = 1 << 17, 256
 _SALT = np.uint64(0xA0761D6478BD642F)
 
 
@@ -165,11 +165,17 @@ def _comparer(size: int, percent: int):
     def compare(table: pa.Table) -> pa.Table:
         """New links of one block, as many as join its groups."""
         is_left, keys, labels = (table[c].to_numpy() for c in ("is_left", "set", "label"))
-        sketches, sets = (table[c].combine_chunks() for c in ("sketch", "shingles"))
-        values = lambda lists, i: lists[int(i)].values.to_numpy()
+        bounds, values = {}, {}
+        for column in ("sketch", "shingles"):
+            lists = table[column].combine_chunks()
+            bounds[column] = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+            # Numbers that keep the order of the hashes.
+            values[column] = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+        own = lambda column, i: values[column][bounds[column][i] : bounds[column][i + 1]]
         rights = np.flatnonzero(~is_left)
-        kept = np.concatenate([np.zeros(0, np.int64), *(values(sketches, j) for j in rights)])
-        ends = np.cumsum([0, *(len(sketches[int(j)]) for j in rights)])
+        kept = np.concatenate([values["sketch"][:0], *(own("sketch", j) for j in rights)])
+        ends = np.concatenate(([0], np.cumsum(np.diff(bounds["sketch"])[rights])))
+        marks = {column: np.zeros(len(v) + 1, bool) for column, v in values.items()}
         parent: dict[int, int] = {}
 
         def root(x: int) -> int:
@@ -178,23 +184,26 @@ def _comparer(size: int, percent: int):
             return x
 
         found = []
-        for i in np.flatnonzero(is_left):
-            own, whole = values(sketches, i), values(sets, i)
-            common = np.diff(np.concatenate(([0], np.cumsum(np.isin(kept, own))))[ends])
+        for i in np.flatnonzero(is_left).tolist():
+            for column, mark in marks.items():
+                mark[own(column, i)] = True
+            common = np.diff(np.concatenate(([0], np.cumsum(marks["sketch"][kept])))[ends])
+            n = bounds["shingles"][i + 1] - bounds["shingles"][i]
             # Half of the joint sketch in common means at least half of the smaller one.
-            for j in rights[2 * common >= np.minimum(len(own), np.diff(ends))]:
+            for j in rights[2 * common >= np.minimum(len(own("sketch", i)), np.diff(ends))].tolist():
                 a, b = root(int(labels[i])), root(int(labels[j]))
                 if a == b:
                     continue
-                other = values(sketches, j)
-                joint = np.union1d(own, other)[:size]
-                if 2 * np.isin(joint, np.intersect1d(own, other, True)).sum() < len(joint):
+                joint = np.union1d(own("sketch", i), own("sketch", j))[:size]
+                shared = own("sketch", j)[marks["sketch"][own("sketch", j)]]
+                if 2 * np.count_nonzero(shared <= joint[-1]) < len(joint):
                     continue
-                second = values(sets, j)
-                both = len(np.intersect1d(whole, second, True))
-                if 100 * both >= percent * (len(whole) + len(second) - both):
+                both = np.count_nonzero(marks["shingles"][own("shingles", j)])
+                if 100 * both >= percent * (n + len(own("shingles", j)) - both):
                     parent[a] = b
                     found.append((int(keys[i]), int(keys[j])))
+            for column, mark in marks.items():
+                mark[own(column, i)] = False
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return compare
