@@ -18,6 +18,7 @@ from wxhouse.sources.topic import publish_to_folder, read_topic_folder
 NOT_ONE_OBJECT = [
     '{"city":"a"} xyz', '{"city":"a"}{"city":"b"}', '{"city":"a"},{"city":"b"}', "{'city':'a'}", '{"city":"a"}}',
     '{"city":"a"', '[{"city":"a"}]', '{"city":"a"},"x":1', "null", "", None,
+    '{"a":1}],"end":true} junk', '{"a":1}],"items":[{"a":2}', '{"a":1}] junk', '{"a":1},', ',{"a":1}',
 ]
 
 

@@ -21,6 +21,8 @@ that later expressions use more than once, so no body is parsed twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,19 +56,26 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: A name that no text can know; it marks the end of a text that was read as a whole.
+_END = f"end-{uuid.uuid4().hex}"
+
+
 def _single_object(text, kind: T.DataType) -> Column:
-    """The text parsed as ``kind``; null unless the whole text is exactly one JSON object.
+    """The text as the first entry of a list of two, if it is exactly one JSON value; see :func:`_object_of`.
 
-    The parser stops after the first value, so the text is put into a list with
-    a mark after it. Trailing text, a second object or a missing brace then
-    break the list or hide the mark.
+    The parser stops after the first value, so the text is put into a list with a
+    mark after it. Trailing text, a second object or a missing brace then break
+    the list, hide the mark or move it to another place.
     """
-    schema = T.StructType([T.StructField("items", T.ArrayType(kind)), T.StructField("end", T.BooleanType())])
-    return F.from_json(F.concat(F.lit('{"items":['), _col(text), F.lit('],"end":true}')), schema, {"allowSingleQuotes": "false"})
+    if isinstance(kind, T.StructType):
+        kind = T.StructType([*kind.fields, T.StructField(_END, T.BooleanType())])
+    whole = F.concat(F.lit("["), _col(text), F.lit(f',{{"{_END}":true}}]'))
+    return F.from_json(whole, T.ArrayType(kind), {"allowSingleQuotes": "false"})
 
 
 def _object_of(parsed: Column) -> Column:
-    return F.when(parsed["end"] & (F.size(parsed["items"]) == 1), F.get(parsed["items"], F.lit(0)))
+    """The object; null unless the list has only it and the mark."""
+    return F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(1))[_END].isNotNull(), F.get(parsed, F.lit(0)))
 
 
 def parse_body(text) -> Column:
