@@ -57,8 +57,9 @@ def redelivery_report(messages: DataFrame) -> DataFrame:
     """Per location: messages, distinct (key, value) messages, redelivered copies, keys, revised keys.
 
     The location is read from the key's digits after the 14-digit local time,
-    so no value is decoded; values are compared by their SHA-256 digest. Messages without a key revise nothing. A redelivered copy repeats a key and value; a
-    revised key carries more than one distinct value. Aggregated in three
+    so no value is decoded; values are compared by their SHA-256 digest. A
+    redelivered copy repeats a key and value; a revised key carries more than one
+    distinct value. Messages without a key count as messages only. Aggregated in three
     partial-then-final steps (by message, by key, by location), so copies of
     one busy hour collapse before each shuffle.
     """
@@ -73,7 +74,7 @@ def redelivery_report(messages: DataFrame) -> DataFrame:
         F.sum("_messages").alias("messages"),
         F.sum("_distinct").alias("distinct_messages"),
         (F.sum("_messages") - F.sum("_distinct")).alias("redelivered"),
-        F.count(F.lit(1)).alias("keys"),
+        F.count("key").alias("keys"),
         F.sum(F.when(F.col("key").isNotNull() & (F.col("_distinct") > 1), 1).otherwise(0)).cast("long").alias("revised_keys"),
     )
 
