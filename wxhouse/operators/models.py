@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxhouse.functions.keys import key_number
@@ -72,12 +72,12 @@ def cities_sorted(warehouse: DataFrame) -> DataFrame:
     return city_dimension(warehouse).orderBy(F.col("location_id").asc_nulls_first())
 
 
-def daily_weather(warehouse: DataFrame) -> DataFrame:
+def daily_weather(warehouse: DataFrame, *more: Column) -> DataFrame:
     """One row per local day (``Date``) and location_id; nulls form their own groups.
 
     Max/min of temperature_2m and apparent_temperature and the sum of
     precipitation, each rounded to 2 places after aggregating. Nulls are
-    skipped; an all-null group gives null.
+    skipped; an all-null group gives null. ``more`` aggregates are added as they are.
     """
     agg = warehouse.groupBy(local_date(F.col("date")).alias("Date"), F.col("location_id")).agg(
         F.max("temperature_2m").alias("MaxTemperature"),
@@ -85,8 +85,9 @@ def daily_weather(warehouse: DataFrame) -> DataFrame:
         F.max("apparent_temperature").alias("MaxApparentTemperature"),
         F.min("apparent_temperature").alias("MinApparentTemperature"),
         F.sum("precipitation").alias("AccumPrecipitation"),
+        *more,
     )
-    return agg.select("Date", "location_id", *[round_measure(m).alias(m) for m in DAILY_MEASURES])
+    return agg.withColumns({m: round_measure(m) for m in DAILY_MEASURES})
 
 
 def fact_weather(daily: DataFrame, cities: DataFrame) -> DataFrame:

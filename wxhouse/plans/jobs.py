@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wxhouse.operators import models
-from wxhouse.operators.archive import normalize_observations, with_shape_check
+from wxhouse.operators.archive import hourly_unnest, normalize_observations, with_shape_check
 from wxhouse.operators.geo import DEFAULT_MAX_KM, reverse_geocode
-from wxhouse.operators.messages import encode_messages, with_null_fields
+from wxhouse.operators.joins import join_lookup
+from wxhouse.operators.messages import complete_observations, encode_messages, with_null_fields
 from wxhouse.sources.csvfiles import read_csv, write_csv
-from wxhouse.sources.topic import FILES_PER_BATCH, publish_to_folder, stream_topic_folder
+from wxhouse.sources.topic import FILES_PER_BATCH, hadoop_path, publish_to_folder, read_topic_folder, stream_topic_folder
 from wxhouse.sources.warehouse import replace_table, replace_view
 from wxhouse.schemas import OBSERVATION_NAMES, observation_schema
 from wxhouse.streaming import staging as staging_stream
@@ -156,3 +157,36 @@ def daily_chain(spark: SparkSession, responses: DataFrame, gazetteer: DataFrame,
     ingest_step(responses, gazetteer, work_dir)
     refresh_warehouse(stream_step(spark, work_dir), f"{database}.weather_staging")
     return build_models(spark, f"{database}.weather_staging", database)
+
+
+def record_run(spark: SparkSession, work_dir: str, database: str, run: int) -> DataFrame:
+    """Append to the ledger under ``work_dir`` what the topic, staging and tables hold after a run; returns the ledger."""
+    positions = read_topic_folder(spark, f"{work_dir}/topic").groupBy("partition", "offset").count().agg(F.sum("count"), F.count("*")).first()
+    staging = staging_stream.read_staging_folder(spark, f"{work_dir}/staging").count()
+    tables = [spark.table(f"{database}.{name}").count() for name in ("weather_staging", "stg_cities", "stg_temperatures", "fact_weather")]
+    columns = ["topic_rows", "topic_positions", "staging_rows", "warehouse_rows", "dimension_rows", "rollup_rows", "fact_rows"]
+    schema = ", ".join(["run int", *(f"{c} bigint" for c in columns)])
+    ledger = f"{work_dir}/runs"
+    row = (run, positions[0] or 0, positions[1], staging, *tables)
+    spark.createDataFrame([row], schema).write.mode("append").parquet(ledger)
+    return spark.read.schema(schema).parquet(ledger)
+
+
+def backfill_missing_hours(responses: DataFrame, gazetteer: DataFrame, staging: DataFrame, work_dir: str) -> DataFrame:
+    """Send the archive's hours that staging lacks through the topic under ``work_dir``; returns all rows added so far.
+
+    An hour is missing when neither ``staging`` nor an earlier backfill has its
+    location and instant. Both sides are compared by these two columns only, and
+    the missing hours then pick the observations to build, so a run that finds
+    little to do moves little. Observations with a null field are never sent, and
+    exact repeats are sent once.
+    """
+    spark, hour = responses.sparkSession, ["location_id", "date_UTC"]
+    staged = staging.select(*hour)
+    files, earlier = hadoop_path(spark, f"{work_dir}/staging")
+    if files.exists(earlier):
+        staged = staged.unionByName(staging_stream.read_staging_folder(spark, f"{work_dir}/staging").select(*hour))
+    missing = hourly_unnest(responses, keep=["location_id"]).select(*hour).distinct().join(staged, hour, "left_anti")
+    found = join_lookup(complete_observations(archive_observations(responses, gazetteer)), missing, hour, "left_semi")
+    publish_to_folder(encode_messages(found.distinct()), f"{work_dir}/topic")
+    return stream_step(spark, work_dir)

@@ -20,8 +20,9 @@ from wxhouse.functions.address import address_city as _address_city
 from wxhouse.functions.keys import key_number, message_key, message_key_from_text
 from wxhouse.functions.jsonfields import encode_records
 from wxhouse.functions.timefns import local_clock
-from wxhouse.operators import archive, geo, messages, models, reshape, validation
+from wxhouse.operators import archive, geo, messages, models, reshape, spells, validation
 from wxhouse.operators.fetch import pending_requests
+from wxhouse.operators.landing import from_responses, land_responses
 from wxhouse.plans import jobs
 from wxhouse.schemas import observation_schema, staging_schema
 from wxhouse.session import new_work_dir
@@ -29,6 +30,7 @@ from wxhouse.sources import tables
 from wxhouse.sources.csvfiles import read_csv, write_csv
 from wxhouse.sources.topic import publish_to_folder, read_topic_folder, stream_topic_table
 from wxhouse.sources.warehouse import create_database, replace_table
+from wxhouse.streaming import live
 from wxhouse.streaming import staging as staging_stream
 
 # Dashboard parameters: the month shown, and the locations (None: every location).
@@ -41,6 +43,9 @@ RANGE_END = dt.date(2024, 2, 29)
 RANGE_LOCATIONS = None
 RANGE_VARIABLES = ["temperature_2m", "precipitation"]
 
+# The first of two daily runs has the responses fetched before this instant.
+FIRST_RUN_UNTIL = dt.datetime(2024, 4, 16, tzinfo=dt.timezone.utc)
+
 SAMPLE_SIZE = 200
 SAMPLE_SEED = 42
 PREVIEW_SIZE = 5
@@ -107,6 +112,21 @@ def pending_fetches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def land_archive_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request answered from a lasting store that starts empty; a second run on the same store fetches nothing new."""
+    work = new_work_dir(spark, "store")
+    requests = tables.read_requests(spark, folder)
+    fetch = from_responses(requests, tables.read_responses(spark, folder))
+    first, _ = (land_responses(requests, fetch, os.path.join(work, "responses"), os.path.join(work, f"failed-{run}")) for run in (1, 2))
+    return first
+
+
+def backfill_missing_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours that the archive holds and staging lacks, published and streamed into staging; the rows added."""
+    return jobs.backfill_missing_hours(
+        tables.read_responses(spark, folder), tables.read_gazetteer(spark, folder), tables.read_staging(spark, folder), new_work_dir(spark, "backfill"))
+
+
 def extract_archive_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Observations from every landed response, exported as CSV and read back."""
     work = new_work_dir(spark, "archive-csv")
@@ -254,6 +274,22 @@ def console_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(out)
 
 
+def live_daily_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily weather kept current from the topic stream, each hour by its latest message."""
+    work = new_work_dir(spark, "live-daily")
+    daily = live.DailyWeather(spark, os.path.join(work, "table"))
+    live.keep_current(_topic_stream(spark, folder), daily.update, os.path.join(work, "progress"))
+    return daily.read()
+
+
+def current_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each location's most recent observation, kept current from the topic stream."""
+    work = new_work_dir(spark, "current")
+    current = live.CurrentConditions(spark, os.path.join(work, "table"))
+    live.keep_current(_topic_stream(spark, folder), current.update, os.path.join(work, "progress"))
+    return current.read()
+
+
 # ---------------------------------------------------------------- staging rows
 
 def dedup_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,6 +392,11 @@ def daily_weather(spark: SparkSession, folder: str) -> DataFrame:
     return models.daily_weather(models.warehouse_rows(tables.read_staging(spark, folder)))
 
 
+def weather_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run of frost, wet or dry days at each location."""
+    return spells.weather_spells(daily_weather(spark, folder))
+
+
 def fact_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The daily rollup joined with the location dimension."""
     w = models.warehouse_rows(tables.read_staging(spark, folder))
@@ -422,3 +463,14 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
         spark, tables.read_responses(spark, folder), tables.read_gazetteer(spark, folder), work, db
     )
 
+
+
+def repeat_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily chain run twice on the same topic, staging and warehouse, the second time with more responses; what each run left."""
+    work = new_work_dir(spark, "repeat")
+    db = _run_database(spark, work)
+    responses, gazetteer = tables.read_responses(spark, folder), tables.read_gazetteer(spark, folder)
+    for run, landed in enumerate([responses.where(F.col("fetched_at") < F.lit(FIRST_RUN_UNTIL)), responses], 1):
+        jobs.daily_chain(spark, landed, gazetteer, work, db)
+        ledger = jobs.record_run(spark, work, db, run)
+    return ledger

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wxhouse.schemas import MESSAGE_SCHEMA
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """(file system, path) of a path of any scheme."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
@@ -38,7 +38,7 @@ def publish_to_folder(messages: DataFrame, topic_dir: str, topic: str = "weather
     Offsets continue after those that the folder holds. One publish at a time
     may run on a folder.
     """
-    files, target = _hadoop_path(messages.sparkSession, topic_dir)
+    files, target = hadoop_path(messages.sparkSession, topic_dir)
     last = None
     if files.exists(target):
         last = read_topic_folder(messages.sparkSession, topic_dir).agg(F.max("offset")).first()[0]
@@ -67,7 +67,7 @@ FILES_PER_BATCH = 200
 
 def stream_topic_table(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A stored topic table as a stream: a folder of part files, or a single file."""
-    files, target = _hadoop_path(spark, path)
+    files, target = hadoop_path(spark, path)
     if files.getFileStatus(target).isDirectory():
         return stream_topic_folder(spark, path, max_files_per_trigger=max_files_per_trigger)
     # Spark streams folders only, so a single file is picked out of its own.
