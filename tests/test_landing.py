@@ -1,5 +1,6 @@
 """The response store, backfills and repeated runs: what a second run does, and what it leaves alone."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from wxhouse.functions.keys import message_key
-from wxhouse.operators.fetch import REQUEST_PARAMETERS
+from wxhouse.operators.fetch import REQUEST_PARAMETERS, fetch_plan
 from wxhouse.operators.landing import from_responses, from_transport, land_responses, read_store
-from wxhouse.operators.messages import complete_observations
+from wxhouse.operators.messages import complete_observations, with_null_fields
+from wxhouse.operators.rain import heaviest_rain
 from wxhouse.operators.spells import weather_spells
 from wxhouse.plans import jobs, queries
 from wxhouse.schemas import RESPONSE_SCHEMA, STAGING_COLUMNS
@@ -106,3 +108,44 @@ def test_spells_of_made_up_days(spark):
         (1, "dry", "2024-01-01", "2024-01-01", 1, -1.0, 0.0), (1, "dry", "2024-01-06", "2024-01-06", 1, None, 0.0),
         (1, "frost", "2024-01-01", "2024-01-02", 2, -3.0, 0.5), (1, "frost", "2024-01-05", "2024-01-05", 1, -2.0, None),
         (1, "wet", "2024-01-02", "2024-01-03", 2, -3.0, 0.75), (2, "dry", "2024-02-29", "2024-03-01", 2, 4.0, 0.0)]
+
+
+def test_fetch_plan_covers_each_missing_day_once(spark, folder):
+    requests, responses = tables.read_requests(spark, folder), tables.read_responses(spark, folder)
+    day = dt.timedelta(days=1)
+    wanted = {(r["location_id"], r["start_date"] + day * k) for r in requests.collect() for k in range((r["end_date"] - r["start_date"]).days + 1)}
+    hours = jobs.hourly_unnest(responses, keep=["location_id", "UtcOffsetSeconds"])
+    landed = hours.select("location_id", F.expr("date_from_unix_date(cast(floor((unix_seconds(date_UTC) + UtcOffsetSeconds) / 86400) as int))")).distinct().collect()
+    missing = sorted(wanted - {tuple(r) for r in landed})
+    runs = []
+    for location, d in missing:
+        if runs and runs[-1][0] == location and runs[-1][2] + day == d:
+            runs[-1][2] = d
+        else:
+            runs.append([location, d, d])
+    for quota in (10_000, 3):
+        expected = [(loc, a, b, (b - a).days + 1, k // quota + 1) for k, (loc, a, b) in enumerate(runs)]
+        assert sorted(map(tuple, fetch_plan(requests, responses, quota).collect())) == expected
+
+
+def test_heaviest_rain_of_made_up_hours(spark):
+    rain = {0: 1.0, 1: 0.5, 2: None, 5: 1.5, 6: float("nan"), 30: 2.5, 31: 0.5, 100: 0.1}
+    rows_ = [(1, k * 3600, v) for k, v in rain.items()] + [(2, 0, None), (3, 7200, 0.0), (3, 3600, 0.0)]
+    hours = spark.createDataFrame(rows_, "location_id int, at long, precipitation double").withColumn("date_UTC", F.timestamp_seconds("at"))
+    got = {(r[0], r[1]): (r[2], r[3]) for r in heaviest_rain(hours).select("location_id", "window_hours", F.unix_seconds("start_UTC") / 3600, "precipitation").collect()}
+    assert {k: v for k, v in got.items() if k[0] == 1} == {(1, 1): (30, 2.5), (1, 3): (30, 3.0), (1, 6): (0, 3.0), (1, 12): (0, 3.0), (1, 24): (0, 3.0), (1, 72): (0, 6.0)}
+    assert {v for k, v in got.items() if k[0] == 3} == {(1, 0.0)} and not any(k[0] == 2 for k in got)
+
+
+def test_ingest_keeps_every_rejected_observation(spark, folder, tmp_path):
+    responses, gazetteer = tables.read_responses(spark, folder), tables.read_gazetteer(spark, folder)
+    # Made-up faults: a zone that is no text, a code out of range, a missing reading.
+    broken = responses.limit(3).withColumn("timezone", F.unhex(F.lit("FF")))
+    code = responses.limit(2).withColumn("hourly", F.col("hourly").withField("variables", F.transform("hourly.variables", lambda v: F.transform(v, lambda x: (x * 0 + 1e12).cast("float")))))
+    gap = responses.limit(2).withColumn("hourly", F.col("hourly").withField("variables", F.transform("hourly.variables", lambda v: F.transform(v, lambda x, i: F.when(i != 3, x)))))
+    everything = responses.unionByName(broken).unionByName(code).unionByName(gap)
+    result = jobs.ingest_archive(everything, gazetteer, str(tmp_path / "topic"), str(tmp_path / "rejected"))
+    flagged = with_null_fields(jobs.archive_observations(everything, gazetteer))
+    expected = Counter(rows(flagged.where("size(errors) > 0").toArrow()))
+    assert Counter(rows(spark.read.parquet(str(tmp_path / "rejected")).toArrow())) == expected
+    assert result.rejected == sum(expected.values()) > 0 and result.sent == flagged.where("size(errors) = 0").count()

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +92,21 @@ def hourly_unnest(responses: DataFrame, keep: Iterable[str] = ("response_id", "l
     )
 
 
+def may_have_nulls(responses: DataFrame) -> DataFrame:
+    """The responses that can give an observation with a null field; all others give complete ones.
+
+    Nulls come from a null column or reading, a zone that is not UTF-8, or a code
+    that is no 32-bit whole number, such as NaN.
+    """
+    columns = ["location_id", "latitude", "longitude", "elevation", "UtcOffsetSeconds", "hourly.time", "hourly.interval"]
+    found = reduce(or_, [F.col(c).isNull() for c in columns]) | utf8_text(F.col("timezone")).isNull()
+    for i, variable in enumerate(HOURLY_VARIABLES):
+        # Spark sorts NaN above all other numbers, so the comparison finds it too.
+        misfit = (lambda x: x.isNull() | (F.abs(x) >= 2.0**31)) if variable in CODE_VARIABLES else (lambda x: x.isNull())
+        found |= F.coalesce(F.exists(_array(i), misfit), F.lit(True))
+    return responses.where(found)
+
+
 def normalize_observations(responses: DataFrame, places: DataFrame,
                            offset_seconds: int | None = None) -> DataFrame:
     """The 21-column hourly observations of the well-formed responses.

@@ -18,10 +18,12 @@ import time
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wxhouse.functions.timefns import local_clock, local_date
+from wxhouse.operators.archive import hourly_unnest
 from wxhouse.schemas import RESPONSE_SCHEMA
 
 # The request parameters that identify an archive request.
@@ -54,6 +56,27 @@ def pending_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return requests.join(served, cond, "left_anti")
 
 
+def fetch_plan(requests: DataFrame, responses: DataFrame, daily_quota: int = 10_000) -> DataFrame:
+    """Fetches for the requested days that have not landed, spread over days to keep a quota.
+
+    One row per run of consecutive missing days of a location: ``location_id``,
+    ``start_date``, ``end_date``, ``days`` and ``fetch_day`` (from 1). A day has
+    landed when any well-formed response of the location has an hour of it, on the
+    response's own clock. Requests that end before they start ask for nothing.
+    """
+    wanted = requests.where("start_date <= end_date").select("location_id", F.explode(F.sequence("start_date", "end_date")).alias("day")).distinct()
+    hours = hourly_unnest(responses, keep=["location_id", "UtcOffsetSeconds"])
+    landed = hours.select("location_id", local_date(local_clock(F.col("date_UTC"), F.col("UtcOffsetSeconds"))).alias("day")).distinct()
+    along = Window.partitionBy("location_id")
+    missing = wanted.join(landed, ["location_id", "day"], "left_anti").withColumn("run", F.date_sub("day", F.row_number().over(along.orderBy("day"))))
+    runs = missing.groupBy("location_id", "run").agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"), F.count("*").cast("int").alias("days"))
+    # Only one row per location is numbered across all locations.
+    before = runs.groupBy("location_id").agg(F.count("*").alias("runs")).select(
+        "location_id", (F.sum("runs").over(Window.orderBy("location_id")) - F.col("runs")).alias("before"))
+    number = F.row_number().over(along.orderBy("start_date")) + F.col("before")
+    return runs.join(before, "location_id").select("location_id", "start_date", "end_date", "days", F.ceil(number / daily_quota).cast("int").alias("fetch_day"))
+
+
 FETCH_RESULT_SCHEMA = T.StructType(
     RESPONSE_SCHEMA.fields
     + [

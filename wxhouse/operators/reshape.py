@@ -27,16 +27,22 @@ def preview_rows(df: DataFrame, n: int = 5, order: list[str] | None = None) -> D
 def sample_rows(df: DataFrame, n: int = 200, seed: int = 42) -> DataFrame:
     """Exactly min(n, row count) rows drawn without replacement, repeatable for a seed.
 
-    Each row gets a pseudo-random rank from a 64-bit hash of the seed, its
-    values and its number among equal rows, so the draw does not depend on
-    partitioning and every row has the same chance, copies included. The ``n``
-    smallest ranks are kept with a top-k.
+    Each row gets a pseudo-random rank from a hash of the seed, its values and its
+    number among equal rows, so the draw does not depend on partitioning and every
+    row has the same chance, copies included. The ranks are drawn from 128-bit
+    digests and their counts alone; the chosen rows are then fetched by digest, so
+    only they are moved.
     """
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # Hashes skip nulls, so which columns are null is hashed as well.
+    nulls = F.concat(*[F.isnull(c).cast("int").cast("string") for c in df.columns])
+    digest = ["_first", "_second"]
+    hashed = df.withColumns({name: F.xxhash64(F.lit(seed + k), nulls, *df.columns) for k, name in enumerate(digest)})
+    counted = hashed.groupBy(*digest).agg(F.count(F.lit(1)).alias("_copies"))
     # Copies are numbered in two steps, so a row with very many needs no long array.
     blocks = counted.withColumn("_block", F.explode(F.expr("sequence(0L, (_copies - 1) div 1000)")))
     copies = blocks.withColumn("_copy", F.explode(F.expr("sequence(_block * 1000, least(_block * 1000 + 999, _copies - 1))")))
-    rank = F.xxhash64(F.lit(seed), "_copy", *[F.col(c) for c in df.columns])
-    ranked = copies.select(*df.columns, rank.alias("_rank"))
-    ordered = ranked.orderBy(F.col("_rank"), *[F.col(c).asc_nulls_first() for c in df.columns]).limit(n)
-    return ordered.drop("_rank")
+    drawn = copies.orderBy(F.xxhash64(F.lit(seed), "_copy", *digest), *digest, "_copy").limit(n)
+    times = drawn.groupBy(*digest).agg(F.count(F.lit(1)).alias("_times"))
+    # At most n digests, so they fit into every task.
+    chosen = hashed.join(F.broadcast(times), digest).dropDuplicates(digest)
+    return chosen.withColumn("_time", F.explode(F.expr("sequence(1L, _times)"))).select(*df.columns)

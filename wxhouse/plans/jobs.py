@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wxhouse.operators import models
-from wxhouse.operators.archive import hourly_unnest, normalize_observations, with_shape_check
+from wxhouse.operators.archive import hourly_unnest, may_have_nulls, normalize_observations, with_shape_check
 from wxhouse.operators.geo import DEFAULT_MAX_KM, reverse_geocode
 from wxhouse.operators.joins import join_lookup
 from wxhouse.operators.messages import complete_observations, encode_messages, with_null_fields
@@ -45,22 +45,23 @@ def archive_observations(responses: DataFrame, gazetteer: DataFrame, max_km: flo
     return normalize_observations(responses, places)
 
 
-def publish_observations(observations: DataFrame, topic_dir: str, rejects_dir: str | None = None) -> PublishResult:
+def publish_observations(observations: DataFrame, topic_dir: str, rejects_dir: str | None = None, suspects: DataFrame | None = None) -> PublishResult:
     """Validate observations (no field may be null), publish valid ones as keyed messages, keep the rest.
 
     Valid rows are appended to the topic folder; rejected rows, with the names
     of their null fields, are written under ``rejects_dir``. Each output has a
     pass of its own: the steps work row by row, so a second read costs less than
-    storing every observation. The counts are observed during the writes.
+    storing every observation. The second pass reads ``suspects`` only, if given:
+    observations among which all rejected ones are. The counts are observed during
+    the writes.
     """
-    flagged = with_null_fields(observations)
     sent_obs = Observation("sent")
-    valid = flagged.where(F.size("errors") == 0).observe(sent_obs, F.count(F.lit(1)).alias("rows"))
+    valid = with_null_fields(observations).where(F.size("errors") == 0).observe(sent_obs, F.count(F.lit(1)).alias("rows"))
     publish_to_folder(encode_messages(valid.select(*OBSERVATION_NAMES)), topic_dir)
     rejected = 0
     if rejects_dir is not None:
         rej_obs = Observation("rejected")
-        bad = flagged.where(F.size("errors") > 0).observe(rej_obs, F.count(F.lit(1)).alias("rows"))
+        bad = with_null_fields(observations if suspects is None else suspects).where(F.size("errors") > 0).observe(rej_obs, F.count(F.lit(1)).alias("rows"))
         bad.write.mode("append").parquet(rejects_dir)
         rejected = int(rej_obs.get.get("rows", 0))
     return PublishResult(sent=int(sent_obs.get.get("rows", 0)), rejected=rejected)
@@ -79,7 +80,8 @@ def ingest_archive(responses: DataFrame, gazetteer: DataFrame, topic_dir: str, r
     """
     if malformed_dir is not None:
         keep_malformed(responses, malformed_dir)
-    return publish_observations(archive_observations(responses, gazetteer, max_km), topic_dir, rejects_dir)
+    suspects = archive_observations(may_have_nulls(responses), gazetteer, max_km) if rejects_dir is not None else None
+    return publish_observations(archive_observations(responses, gazetteer, max_km), topic_dir, rejects_dir, suspects)
 
 
 def export_observations_csv(observations: DataFrame, path: str) -> None:

@@ -21,8 +21,10 @@ from wxhouse.functions.keys import key_number, message_key, message_key_from_tex
 from wxhouse.functions.jsonfields import encode_records
 from wxhouse.functions.timefns import local_clock
 from wxhouse.operators import archive, geo, messages, models, reshape, spells, validation
+from wxhouse.operators.fetch import fetch_plan as _fetch_plan
 from wxhouse.operators.fetch import pending_requests
 from wxhouse.operators.landing import from_responses, land_responses
+from wxhouse.operators.rain import heaviest_rain as _heaviest_rain
 from wxhouse.plans import jobs
 from wxhouse.schemas import observation_schema, staging_schema
 from wxhouse.session import new_work_dir
@@ -112,6 +114,11 @@ def pending_fetches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetches for the requested days that have not landed yet, 10,000 a day."""
+    return _fetch_plan(tables.read_requests(spark, folder), tables.read_responses(spark, folder), daily_quota=10_000)
+
+
 def land_archive_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Every request answered from a lasting store that starts empty; a second run on the same store fetches nothing new."""
     work = new_work_dir(spark, "store")
@@ -290,6 +297,11 @@ def current_conditions(spark: SparkSession, folder: str) -> DataFrame:
     return current.read()
 
 
+def heaviest_rain(spark: SparkSession, folder: str) -> DataFrame:
+    """The most rain at each location within 1 to 72 hours, each hour by its latest message."""
+    return _heaviest_rain(live.latest_by_hour(tables.read_messages(spark, folder), ["precipitation"]))
+
+
 # ---------------------------------------------------------------- staging rows
 
 def dedup_observations(spark: SparkSession, folder: str) -> DataFrame:

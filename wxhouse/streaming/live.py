@@ -39,6 +39,12 @@ def _latest(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
     return last.select(*keys, "_last.*").select(rows.columns)
 
 
+def latest_by_hour(messages: DataFrame, columns: list[str]) -> DataFrame:
+    """``location_id``, ``date_UTC`` and ``columns`` of the last published message for each hour of a location."""
+    rows = _decoded(messages).where("location_id is not null and date_UTC is not null").select("location_id", "date_UTC", *columns, "published")
+    return _latest(rows, ["location_id", "date_UTC"], "published").drop("published")
+
+
 class DailyWeather:
     """Daily weather in which every hour counts once, by its last published message.
 
