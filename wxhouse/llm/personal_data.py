@@ -35,7 +35,7 @@ _CONTEXT = {
 }
 #: Score of a confirmed span without context; context adds 0.2.
 _SCORE = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8, "local_phone": 0.4}
-_SPAN = "struct<start:bigint,end:bigint,rank:int,kind:string,score:double>"
+_SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string,score:double>"
 
 
 def _sql(text: str) -> str:
@@ -81,7 +81,7 @@ def _append(rest: Column, value: Column) -> Column:
 
 
 def personal_data(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """The documents with ``personal_data`` added: an array of (start, end, rank, kind, score), by start, then kind.
+    """The documents with ``personal_data`` added: an array of (start, rank, end, kind, score), by start, then kind.
 
     Offsets count characters of the text, end exclusive. Spans of one kind do
     not overlap. Null and empty texts have an empty array. A column named
@@ -118,7 +118,7 @@ def _scored(kind: str) -> Column:
         begin = F.greatest(span["start"] - 40, F.lit(0))
         around = F.substring(F.col("_text"), (begin + 1).cast("int"), (span["end"] + 20 - begin).cast("int"))
         near = F.when(around.rlike(f"(?i)\\b(?:{_CONTEXT[kind]})\\b"), 0.2).otherwise(0.0)
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), (F.lit(_SCORE[kind]) + near).alias("score"))
+        return F.struct(span["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), span["end"].alias("end"), F.lit(kind).alias("kind"), (F.lit(_SCORE[kind]) + near).alias("score"))
 
     return F.transform(f"_{kind}", scored)
 
