@@ -40,6 +40,11 @@ def test_token_counts_equal_the_library(spark, tokenizers_dir):
     assert got == {i: (len((t or "").encode()), len(plain.encode(t or ""))) for i, t in enumerate(ODD)}
 
 
+def test_a_very_long_run_of_spaces_is_packed(spark, tokenizers_dir):
+    pieces = packed_sequences(frame(spark, [" " * 1_000_000 + "a"]), os.path.join(tokenizers_dir, "byte_bpe_50k.json"))
+    assert pieces.agg(F.sum("length")).first()[0] == 1_000_001
+
+
 def test_packed_pieces_restore_all_ids(spark, tokenizers_dir):
     from tokenizers import Tokenizer
 

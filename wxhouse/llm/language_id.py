@@ -67,17 +67,18 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Fit a model on about ``texts_per_language`` texts of each language, chosen by a hash of the text.
+    """Fit a model on about ``texts_per_language`` different texts of each language, chosen by a hash of the text.
 
-    Rows without a text or a language are left out. Without any row left the
+    Rows without a letter or a language are left out. Without any row left the
     model predicts ``und``.
     """
-    rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang")).where("lang is not null")
-    totals = {r["lang"]: r["count"] for r in rows.select("lang").groupBy("lang").count().collect()}
+    rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang")).where("text is not null and lang is not null")
+    totals = {r["lang"]: max(1, r["texts"]) for r in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()}
+    nothing = LanguageModel([], np.ones(FEATURES), np.zeros((0, FEATURES)), np.zeros(0), 1.0)
     if not totals:
-        return LanguageModel([], np.ones(FEATURES), np.zeros((0, FEATURES)), np.zeros(0), 1.0)
+        return nothing
     share = F.create_map(*(F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, texts_per_language / n))))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ngrams = _Ngrams()
@@ -90,7 +91,7 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
     sample = chosen.mapInArrow(sparse, "lang string, at array<int>, counts array<float>").toArrow()
     texts = [(lang, np.array(at), np.array(counts)) for lang, at, counts in zip(sample["lang"].to_pylist(), *(map(np.asarray, (x.values for x in sample[c])) for c in ("at", "counts")))]
     texts.sort(key=lambda t: zlib.crc32(t[1].tobytes() + t[2].tobytes()))  # the same order whatever the partitions
-    return fit(texts, sorted({lang for lang, _, _ in texts}))
+    return fit(texts, sorted({lang for lang, _, _ in texts})) if texts else nothing
 
 
 def fit(texts: list[tuple[str, np.ndarray, np.ndarray]], languages: list[str], rounds: int = 4) -> LanguageModel:

@@ -60,7 +60,8 @@ def packed_sequences(documents: DataFrame, tokenizer_file: str, length: int = 10
 
     A document's ids are those of its text (null: empty) and ``end_id``. Only
     documents longer than ``length`` are cut, and only their first piece may be
-    shorter. Pieces of a sequence lie at ``offset`` without gaps from 0.
+    shorter. Pieces of a sequence lie at ``offset`` without gaps from 0. Repeated
+    rows are packed once each.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = documents.sparkSession.sparkContext.broadcast(f.read())
@@ -84,10 +85,19 @@ def packed_sequences(documents: DataFrame, tokenizer_file: str, length: int = 10
 def _cutter(shared, length: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_level_encoding(shared.value)
+
+        def ids_of(text: str) -> np.ndarray:
+            try:
+                return encoding.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # its pattern matcher gives up on very long runs of spaces
+                from tokenizers import Tokenizer
+
+                return np.array(Tokenizer.from_str(shared.value).encode(text, add_special_tokens=False).ids, np.uint32)
+
         for batch in batches:
             firsts, checks = [], []
             for text in batch.column("text"):
-                ids = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(ids_of(text.as_py()), end_id).astype("<u4")
                 first = (len(ids) - 1) % length + 1
                 firsts.append(first)
                 bounds = [0, *range(first, len(ids) + 1, length)]

@@ -23,7 +23,7 @@ def canonical_url(url: Column) -> Column:
     host = F.regexp_replace(F.lower(F.regexp_extract(plain, r"^[^/?]*", 0)), r"^www\.|:(?:80|443)$", "")
     path = F.regexp_replace(F.regexp_extract(plain, r"^[^/?]*([^?]*)", 1), "/+$", "")
     given = F.split(F.regexp_extract(plain, r"\?(.*)$", 1), "&")
-    kept = F.array_sort(F.filter(given, lambda p: (p != "") & ~p.rlike("^(?i)(?:utm_[a-z]+|ref|gclid|fbclid)=")))
+    kept = F.array_sort(F.filter(given, lambda p: (p != "") & ~p.rlike("^(?i)(?:utm_[a-z]+|gclid|fbclid)=")))
     return F.concat(host, path, F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise(""))
 
 
@@ -40,11 +40,12 @@ def resolve_revisits(records: DataFrame, span_seconds: int = SPAN_SECONDS) -> Da
     ``unchecked`` if they share no validator; or ``missing`` without an earlier
     response. Only resolved rows get a payload and merged headers; others keep
     their own headers. Of responses captured at the same time, the one with the
-    largest id counts. A null URL or time finds nothing.
+    largest id counts. A null URL or time finds nothing. Entity tags compare
+    weakly, so a ``W/`` before one does not matter. Rows with the same id count once.
     """
     keyed = records.where("kind in ('response', 'revisit')").select(
         "record_id", "kind", "captured_at", "headers", "payload", canonical_url(F.col("url")).alias("url_key"), F.unix_micros("captured_at").alias("at"))
-    revisits = keyed.where("kind = 'revisit'").select("record_id", "url_key", "captured_at", "headers")
+    revisits = keyed.where("kind = 'revisit'").select("record_id", "url_key", "captured_at", "headers").dropDuplicates(["record_id"])
     # Only times and ids are ordered; headers and payloads join the few rows that need them.
     times = keyed.where("url_key is not null and at is not null").select(
         "url_key", F.expr(f"at div {span_seconds * 1_000_000}").alias("span"), "at", "record_id", "kind", F.when(F.col("kind") == "response", F.struct("at", "record_id")).alias("response"))
@@ -53,15 +54,16 @@ def resolve_revisits(records: DataFrame, span_seconds: int = SPAN_SECONDS) -> Da
     spans = times.groupBy("url_key", "span").agg(F.max("response").alias("last"))
     spans = spans.withColumn("before", F.max("last").over(Window.partitionBy("url_key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)))
     latest = within.join(spans, ["url_key", "span"]).select("record_id", F.coalesce("within", "before")["record_id"].alias("response_id"))
-    responses = keyed.where("kind = 'response'").select(F.col("record_id").alias("response_id"), F.col("headers").alias("full"), F.col("payload").alias("full_payload"))
-    same = lambda name: F.col("headers")[name] == F.col("full")[name]
+    responses = keyed.where("kind = 'response'").select(F.col("record_id").alias("response_id"), F.col("headers").alias("full"), F.col("payload").alias("full_payload")).dropDuplicates(["response_id"])
+    strong = lambda value: F.regexp_replace(value, "^W/", "")
+    same = lambda name: strong(F.col("headers")[name]) == strong(F.col("full")[name])
     outcome = (
         F.when(F.col("response_id").isNull(), "missing")
         .when(F.coalesce(same("etag"), same("last-modified")).isNull(), "unchecked")
         .when(F.coalesce(same("etag"), same("last-modified")), "resolved").otherwise("changed"))
     newer = F.map_filter("headers", lambda name, _: ~name.isin(FIXED_HEADERS))
     merged = F.map_concat(F.map_filter("full", lambda name, _: ~F.array_contains(F.map_keys(newer), name)), newer)
-    found = revisits.join(latest.distinct(), "record_id", "left").join(responses, "response_id", "left").withColumn("outcome", outcome)
+    found = revisits.join(latest.groupBy("record_id").agg(F.max("response_id").alias("response_id")), "record_id", "left").join(responses, "response_id", "left").withColumn("outcome", outcome)
     resolved = F.col("outcome") == "resolved"
     return found.select(
         "record_id", "url_key", "captured_at", "response_id", "outcome",

@@ -53,17 +53,17 @@ class SeverityModel:
 
 
 def train(graded: DataFrame, text_column: str = "text", grade_column: str = "severity", texts_per_grade: int = TEXTS_PER_GRADE) -> SeverityModel:
-    """Fit a model on about ``texts_per_grade`` texts of each grade, chosen by a hash of the text.
+    """Fit a model on about ``texts_per_grade`` different texts of each grade, chosen by a hash of the text.
 
     Grades are whole numbers from 0 (clean). Rows without a text or a grade are
     left out. With fewer than two grades every text has severity 0.
     """
     rows = graded.select(F.col(text_column).cast("string").alias("text"), F.col(grade_column).cast("int").alias("grade")).where("text is not null and grade >= 0")
-    totals = {r["grade"]: r["count"] for r in rows.groupBy("grade").count().collect()}
+    totals = {r["grade"]: max(1, r["texts"]) for r in rows.groupBy("grade").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if len(totals) < 2:
         return SeverityModel(np.zeros(FEATURES), np.zeros(0))
     share = F.create_map(*(F.lit(x) for grade, n in totals.items() for x in (grade, min(1.0, texts_per_grade / n))))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("grade")] * 1_000_000)
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("grade")] * 1_000_000).distinct()
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
