@@ -6,6 +6,8 @@ the next begins, so a lost executor costs a part of one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,17 @@ from wxhouse.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.4
 
 
+def _kept(docs: DataFrame, added: list[str], decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``decide`` returns, with their own columns even where it adds some of the same names."""
+    own = {c: f"own {c}" for c in docs.columns if c.lower() in added}
+    return decide(docs.withColumnsRenamed(own)).select(*(F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a known language; drop texts without letters and unclear ones."""
-    found = language_id.with_language(docs, language_id.train(docs))
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    model = language_id.train(docs)
+    return _kept(docs, ["lang_pred", "score"], lambda d: language_id.with_language(d, model).where(known))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,14 +48,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark items."""
-    found = benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where("n_hit = 0 or 20 * n_hit < n_words").select(docs.columns)
+    items = read_table(spark, sf_dir, "benchmark")
+    return _kept(docs, ["n_words", "n_hit", "hit_items", "hit_spans"], lambda d: benchmark_overlap(d, items).where("n_hit = 0 or 20 * n_hit < n_words"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind; all documents stay."""
-    found = personal_data(docs).withColumn("text", redacted(F.col("text"), F.col("personal_data")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    clean = _kept(docs, ["personal_data"], lambda d: personal_data(d).withColumn("text", redacted(F.col("text"), F.col("personal_data"))))
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
