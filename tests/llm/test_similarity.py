@@ -103,11 +103,14 @@ def test_components_of_a_long_chain(spark):
     assert labels == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
-def test_repeated_passages_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("group", [4000, 2])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, group):
     monkeypatch.setattr(repeated_text, "SHARD_SEGMENTS", 7)  # so that shards are merged
+    monkeypatch.setattr(repeated_text, "GROUP_SEGMENTS", group)  # 2: so that common strings have too many surroundings for a task
     draw = random.Random(2)
     passage = "".join(draw.choice("abc é") for _ in range(120))
     texts = [t and t[:2500] for t in made_up_texts()[:30]] + [passage, "x" + passage[10:70] + "y", passage[:49], "a" * 300, "a" * 90, "\0" * 60, "\0" * 70]
+    texts += [f"{k}{passage[20:90]}{k}" for k in range(12)] + [passage, passage[:49]]
     seen: dict[bytes, int] = {}
     expected = {}
     for i, text in enumerate(texts):

@@ -4,13 +4,19 @@ A passage is repeated when 50 of its bytes also start in a document with a
 smaller id. Two equal 50-byte strings have the same smallest hash among the
 shorter strings inside them, so texts are cut into short *segments* around
 those smallest hashes, and only segments with the same one need comparing.
-Segments whose hash one document alone has are left out at once. The others
-travel as digests; bytes are only read for hashes with several different ones.
 
-Each task gets a bounded number of different segments, makes the transform of
-each small shard of them, and merges the shards: starting from shard after
+A later copy of a whole text loses everything and tells nothing new, so it is
+set aside first. Then every task sends its hashes as packed, sorted numbers of
+two to three bytes. Segments whose number one document alone has are left out;
+the others travel as digests, and bytes are only read for hashes with several
+different segments.
+
+Each task gets a bounded number of different segments, leaves out those that
+share no hash of 50 bytes with another, makes the transform of each small shard, and merges the shards: starting from shard after
 shard, the interleaving of their suffixes is refined once for every two bytes
-of depth. Suffixes that are still together at depth 50 share 50 bytes.
+of depth. Suffixes that are still together at depth 50 share 50 bytes. Around
+a string with too many different surroundings for one task, the 50-byte
+strings themselves are grouped instead.
 """
 
 from __future__ import annotations
@@ -27,7 +33,9 @@ from wxhouse.llm.textblocks import RunningHash, text_blocks
 from wxhouse.llm.worktables import stored
 
 #: Bits of the table that says which hashes several documents have. A full table only makes the work slower.
-SLOTS = 1 << 26
+SLOTS = 1 << 27
+#: Hashes are packed by their lowest 24 bits; a task packs this many at a time.
+LOW_BITS, PACKED = 24, 1 << 20
 #: Different segments in one task's comparison, on average, and in one of its shards.
 GROUP_SEGMENTS, SHARD_SEGMENTS = 4_000, 500
 #: Symbols of UTF-8 text, whose highest byte is 244, with the mark at its end. Two of them fit into 16 bits.
@@ -99,10 +107,26 @@ def merged(shards: list[tuple[np.ndarray, np.ndarray]], depth: int) -> tuple[np.
     return starts, group
 
 
-def earlier_windows(texts: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each text, the starts of its windows that also occur in a text with a smaller owner."""
-    order = sorted(range(len(texts)), key=texts.__getitem__)
-    shards = [transform([texts[i] for i in order[k : k + SHARD_SEGMENTS]]) for k in range(0, len(order), SHARD_SEGMENTS)]
+def _with_common_windows(texts: list[bytes], length: int) -> list[int]:
+    """The texts that can share a window: all others have only windows whose hash occurs once."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.array([len(t) for t in texts])
+    n = max(0, len(data) - length + 1)
+    row = np.repeat(np.arange(len(texts)), sizes)[:n]
+    inside = np.arange(length, n + length) <= np.cumsum(sizes)[row]
+    value, row = RunningHash(data).each(length)[inside] if n else np.zeros(0, np.uint64), row[inside]
+    order = np.argsort(value)
+    same = np.flatnonzero(value[order[1:]] == value[order[:-1]])
+    return np.unique(row[np.append(order[same], order[same + 1])]).tolist()
+
+
+def earlier_windows(texts: list[bytes], owners: np.ndarray, length: int, shard: int) -> list[np.ndarray]:
+    """For each text, the starts of its windows that also occur in a text with a smaller owner; ``shard`` texts share a transform."""
+    found = [np.zeros(0, np.int64)] * len(texts)
+    order = sorted(_with_common_windows(texts, length), key=texts.__getitem__)
+    if not order:
+        return found
+    shards = [transform([texts[i] for i in order[k : k + shard]]) for k in range(0, len(order), shard)]
     starts, group = merged(shards, length)
     sizes = np.array([len(texts[i]) + 1 for i in order])
     first = np.cumsum(sizes) - sizes
@@ -114,7 +138,6 @@ def earlier_windows(texts: list[bytes], owners: np.ndarray, length: int) -> list
     least = np.full(int(group.max(initial=-1)) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, group, owner)
     late = least[group] < owner
-    found = [np.zeros(0, np.int64)] * len(texts)
     by_text = np.lexsort((place[late], text[late]))
     text, place = text[late][by_text], place[late][by_text]
     for part in np.split(np.arange(len(text)), np.flatnonzero(np.diff(text)) + 1) if len(text) else []:
@@ -133,33 +156,24 @@ def without_repeats(documents: DataFrame, length: int = 50, id_column: str = "do
     spark = documents.sparkSession
     docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in text_blocks(batch.column("text")):
-                row, value, _, _ = segments(data, offsets, length)
-                yield pa.record_batch([batch.column("id").take(pa.array(row + first)), pa.array(value)], ["id", "hash"])
-
     known = docs.where("id is not null")
-    held = known.mapInArrow(hashes, "id long, hash long").groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    found = stored(known.mapInArrow(_cutter(_slots(held), length, False), "id long, hash long, digest long, start int, size int"), "segments")
+    copies = stored(_later_copies(known), "copies")
+    first = known.join(copies, "id", "left_anti")
+    shared = _slots(_shared_hashes(first, length))
+    found = stored(first.mapInArrow(_cutter(shared, length, False), "id long, hash long, digest long, start int, size int"), "segments")
     different = stored(found.groupBy("hash", "digest").agg(F.min("id").alias("first_id")), "segments")
     several = _slots(different.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"))
     compared = stored(
-        known.mapInArrow(_cutter(several, length, True), "id long, hash long, digest long, segment binary")
+        first.mapInArrow(_cutter(several, length, True), "id long, hash long, digest long, segment binary")
         .groupBy("hash", "digest", "segment").agg(F.min("id").alias("first_id")), "segments")
-    groups = max(1, -(-compared.count() // GROUP_SEGMENTS))
-
-    def compare(rows: pa.Table) -> pa.Table:
-        windows = earlier_windows(rows["segment"].to_pylist(), rows["first_id"].to_numpy(), length)
-        return rows.select(["hash", "digest"]).append_column("earlier", pa.array(windows, pa.list_(pa.int64())))
-
-    earlier = compared.withColumn("part", F.pmod(F.xxhash64("hash"), F.lit(groups))).groupBy("part").applyInArrow(compare, "hash long, digest long, earlier array<long>").where("size(earlier) > 0")
+    earlier = _earlier(compared, length)
     # A later copy of a segment goes as a whole; its first owner loses only what other segments had before.
     marked = found.join(different, ["hash", "digest"]).join(earlier, ["hash", "digest"], "left")
     span = lambda a, b: F.struct(a.cast("long").alias("start"), b.cast("long").alias("end"))
     spans = F.when(F.col("id") > F.col("first_id"), F.array(span(F.col("start"), F.col("start") + F.col("size")))).otherwise(
         F.transform("earlier", lambda w: span(F.col("start") + w, F.col("start") + w + length)))
-    ranges = marked.select("id", F.explode(spans).alias("span")).groupBy("id").agg(F.collect_list("span").alias("spans"))
+    whole = copies.where(F.col("size") >= length).select("id", span(F.lit(0), F.col("size")).alias("span"))
+    ranges = marked.select("id", F.explode(spans).alias("span")).union(whole).groupBy("id").agg(F.collect_list("span").alias("spans"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,13 +190,104 @@ def without_repeats(documents: DataFrame, length: int = 50, id_column: str = "do
     return out.withColumnRenamed("id", id_column)
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """Id and bytes of the documents whose whole text a document with a smaller id has."""
+    texts = docs.where("text is not null").select("id", F.md5("text").alias("digest"), F.octet_length("text").alias("size"))
+    several = texts.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    return texts.join(several, "digest").where("id > first_id").select("id", "size").distinct()
+
+
+def _shared_hashes(docs: DataFrame, length: int) -> DataFrame:
+    """The lowest bits of all segment hashes that several documents have, and of a few that one alone has.
+
+    The number of bits follows the size of the corpus, so that few different
+    hashes agree in them.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max((4 * size).bit_length(), SLOTS.bit_length()), 40)
+    low_mask = np.uint64((1 << LOW_BITS) - 1)
+
+    def packed(values: list[np.ndarray]) -> pa.RecordBatch:
+        # Each value is a hash with the number of its document below it.
+        both = np.sort(np.concatenate(values))
+        value = both >> np.uint64(LOW_BITS)
+        begin = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+        several = both[begin] != both[np.append(begin[1:], len(both)) - 1]
+        rows = []
+        for is_shared in (False, True):
+            chosen = value[begin[several == is_shared]]
+            high = chosen >> np.uint64(LOW_BITS)
+            for part in np.split(chosen, np.flatnonzero(high[1:] != high[:-1]) + 1) if len(chosen) else []:
+                # Bytes of equal weight lie together: the sorted upper ones then compress to almost nothing.
+                planes = (part & low_mask).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].T
+                rows.append((int(part[0] >> np.uint64(LOW_BITS)), is_shared, planes.tobytes()))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.bool_(), pa.binary()))], ["high", "shared", "low"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, count, documents = [], 0, 0
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column("text")):
+                row, value, _, _ = segments(data, offsets, length)
+                if documents + len(offsets) > 1 << LOW_BITS or count > PACKED:
+                    if count:
+                        yield packed(waiting)
+                    waiting, count, documents = [], 0, 0
+                value = value.view(np.uint64) & np.uint64((1 << bits) - 1)
+                waiting.append(value << np.uint64(LOW_BITS) | (row + documents).astype(np.uint64))
+                count, documents = count + len(row), documents + len(offsets)
+        if count:
+            yield packed(waiting)
+
+    def several(high: int, seen: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(np.flatnonzero(seen > 1) + (high << LOW_BITS), pa.int64())], ["hash"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, seen = None, np.zeros(1 << LOW_BITS, np.uint8)
+        for batch in batches:
+            for high, is_shared, low in zip(*(c.to_pylist() for c in batch.columns)):
+                if high != current:
+                    if current is not None:
+                        yield several(current, seen)
+                    current = high
+                    seen[:] = 0
+                planes = np.frombuffer(low, np.uint8).reshape(3, -1).astype(np.uint32)
+                place = planes[0] | planes[1] << 8 | planes[2] << 16
+                seen[place] = 2 if is_shared else np.minimum(seen[place] + 1, 2)
+        if current is not None:
+            yield several(current, seen)
+
+    numbers = docs.select("text").mapInArrow(pack, "high int, shared boolean, low binary")
+    return numbers.repartition("high").sortWithinPartitions("high").mapInArrow(unpack, "hash long")
+
+
+def _earlier(compared: DataFrame, length: int) -> DataFrame:
+    """For each different segment, the starts of its windows that a segment with a smaller first owner has."""
+    shard, groups = SHARD_SEGMENTS, max(1, -(-compared.count() // GROUP_SEGMENTS))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        windows = earlier_windows(rows["segment"].to_pylist(), rows["first_id"].to_numpy(), length, shard)
+        return rows.select(["hash", "digest"]).append_column("earlier", pa.array(windows, pa.list_(pa.int64())))
+
+    crowded = stored(compared.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_SEGMENTS).select("hash"), "segments")
+    merged_ones = (
+        compared.join(crowded, "hash", "left_anti").withColumn("part", F.pmod(F.xxhash64("hash"), F.lit(groups)))
+        .groupBy("part").applyInArrow(compare, "hash long, digest long, earlier array<long>").where("size(earlier) > 0"))
+    starts = F.sequence(F.lit(0), F.octet_length("segment") - length)
+    windows = (
+        compared.join(crowded, "hash", "left_semi").select("hash", "digest", "segment", "first_id", F.explode(starts).alias("start"))
+        .select("hash", "digest", "first_id", "start", F.expr(f"substring(segment, start + 1, {length})").alias("window")))
+    least = windows.groupBy("window").agg(F.min("first_id").alias("least_id"))
+    grouped_ones = windows.join(least, "window").where("least_id < first_id").groupBy("hash", "digest").agg(F.collect_list(F.col("start").cast("long")).alias("earlier"))
+    return stored(merged_ones.union(grouped_ones), "segments")
+
+
 def _slots(hashes: DataFrame):
     """A broadcast table of ``SLOTS`` bits in which the slots of the hashes are set."""
     slots = hashes.select(F.expr(f"pmod(hash, {SLOTS})").alias("slot"))
-    words = slots.groupBy(F.expr("slot div 32").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")).toArrow()
-    table = np.zeros(SLOTS // 32, np.int64)
+    words = slots.groupBy(F.expr("cast(slot div 64 as int)").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toArrow()
+    table = np.zeros(SLOTS // 64, np.int64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return hashes.sparkSession.sparkContext.broadcast(table.astype(np.uint32))
+    return hashes.sparkSession.sparkContext.broadcast(table.view(np.uint64))
 
 
 def _cutter(slots, length: int, with_bytes: bool):
@@ -193,7 +298,7 @@ def _cutter(slots, length: int, with_bytes: bool):
             for first, data, offsets in text_blocks(batch.column("text")):
                 row, value, start, windows = segments(data, offsets, length)
                 slot = value % SLOTS
-                use = (slots.value[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1
+                use = (slots.value[slot // 64] >> (slot % 64).astype(np.uint64)) & np.uint64(1) == 1
                 row, value, start, end = row[use], value[use], start[use], (start + windows)[use] + length - 1
                 columns = {"id": batch.column("id").take(pa.array(row + first)), "hash": pa.array(value), "digest": pa.array(RunningHash(data)(start, end).view(np.int64))}
                 if with_bytes:
