@@ -1,5 +1,6 @@
 """Tables kept current from the stream: any arrival order, batch size and restart gives the batch result."""
 
+import datetime as dt
 import math
 import os
 
@@ -38,6 +39,19 @@ def days(daily):
     return {(r["Date"], r["location_id"]): tuple(r)[2:] for r in daily.read().collect()}
 
 
+def expected_alerts(messages):
+    hours = {(r["location_id"], r["date_UTC"]): r["weather_code"] for r in decoded(messages) if r["location_id"] is not None and r["date_UTC"] is not None}
+    hazardous = {k: code for k, code in hours.items() if code in live.HAZARDS}
+    hour, out = dt.timedelta(hours=1), []
+    for location, start in hazardous:
+        if (location, start - hour) not in hazardous:
+            codes = []
+            while (location, start + len(codes) * hour) in hazardous:
+                codes.append(hazardous[location, start + len(codes) * hour])
+            out.append((location, start, start + (len(codes) - 1) * hour, len(codes), sorted(set(codes))))
+    return sorted(out)
+
+
 def plain(row):
     return tuple("NaN" if isinstance(x, float) and math.isnan(x) else x for x in row)
 
@@ -59,10 +73,12 @@ def test_any_order_and_a_restart_give_the_batch_result(spark, data_root, tmp_pat
         # The second run makes the tables anew, with the stored rows and the saved progress.
         parts.where(part).drop("part").repartition(2, F.rand(run)).write.mode("append").parquet(topic)
         daily, current = live.DailyWeather(spark, str(tmp_path / "daily")), live.CurrentConditions(spark, str(tmp_path / "current"))
-        for table, progress in ((daily, "daily-progress"), (current, "current-progress")):
+        alerts = live.WeatherAlerts(spark, str(tmp_path / "alerts"))
+        for table, progress in ((daily, "daily-progress"), (current, "current-progress"), (alerts, "alerts-progress")):
             live.keep_current(stream_topic_folder(spark, topic, max_files_per_trigger=1), table.update, str(tmp_path / progress))
     assert days(daily) == expected_days(messages)
     assert sorted(plain(r) for r in current.read().collect()) == expected_current(messages)
+    assert sorted(map(tuple, alerts.read().collect())) == expected_alerts(messages)
     before = days(daily)
     daily.update(messages.limit(50))  # messages that come again change nothing
     assert days(daily) == before
@@ -86,6 +102,17 @@ def test_late_messages_and_revisions(spark, tmp_path):
     assert seen == [(5.0, (1, 5.0)), (7.0, (1, 7.0)), (7.0, (2, 9.0)), (None, (2, 9.0))]
 
 
+def test_revisions_join_split_and_withdraw_alerts(spark, tmp_path):
+    # Made-up weather codes around midnight; each message is published after those before it.
+    alerts, seen = live.WeatherAlerts(spark, str(tmp_path / "a")), []
+    for offset, (date, code) in enumerate([("05 23", 95), ("06 01", 45), ("06 00", 45), ("06 00", 3), ("05 23", 0), ("06 01", 1)]):
+        value = f'{{"date_UTC": "2024-01-{date}:00:00+00:00", "weather_code": {code}, "location_id": 1}}'
+        alerts.update(spark.createDataFrame(
+            [(b"k", value.encode(), "t", 0, offset, dt.datetime(2024, 2, 1))], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"))
+        seen.append(sorted((r["hours"], r["weather_codes"]) for r in alerts.read().collect()))
+    assert seen == [[(1, [95])], [(1, [45]), (1, [95])], [(3, [45, 95])], [(1, [45]), (1, [95])], [(1, [45])], []]
+
+
 def test_unfinished_writes_do_not_count(spark, tmp_path):
     path = str(tmp_path / "t")
     table = VersionedTable(spark, path, "id int, v int", "id")

@@ -115,3 +115,39 @@ def forward_geocode(names: DataFrame, gazetteer: DataFrame, name_col: str = "pla
         F.col("_p.latitude").alias("latitude"),
         F.col("_p.longitude").alias("longitude"),
     )
+
+
+def _with_deletions(name: str) -> Column:
+    """Digests of a name and of what is left of it without any one character."""
+    shorter = F.transform(F.sequence(F.lit(0), F.length(name)), lambda i: F.xxhash64(F.concat(F.substring(name, F.lit(1), i), F.substring(name, i + 2, F.length(name)))))
+    return F.array_distinct(shorter)
+
+
+def check_places(requests: DataFrame, gazetteer: DataFrame, max_km: float = DEFAULT_MAX_KM) -> DataFrame:
+    """Whether each request's coordinates lie at a place that its ``place_name`` can mean.
+
+    A place fits if the names, trimmed and in lower case, differ in one character
+    at most. One row per request with the fitting place nearest its coordinates
+    (ties to the lower place_id), its distance, whether the name is ``misspelt``, and
+    a ``verdict``: 'unnamed', 'unknown' (no place fits), 'right' or 'misplaced'
+    (farther than ``max_km``).
+
+    Two names that differ in one character are equal once one character or none
+    is taken from each, so different names meet by an equi-join, and only then places.
+    """
+    asked = requests.withColumn("_asked", normalized_name("place_name"))
+    places = gazetteer.where("name is not null").select(
+        normalized_name("name").alias("_name"), F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"), "place_id")
+    left = asked.where("_asked is not null").select("_asked").distinct().select("_asked", F.explode(_with_deletions("_asked")).alias("_part"))
+    right = places.select("_name").distinct().select("_name", F.explode(_with_deletions("_name")).alias("_part"))
+    fitting = left.join(right, "_part").where(F.levenshtein("_asked", "_name") <= 1).select("_asked", "_name").distinct()
+    key = ["_asked", "latitude", "longitude"]
+    distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("p_lat"), F.col("p_lon"))
+    nearest = (
+        asked.select(*key).distinct().join(fitting, "_asked").join(places, "_name")
+        .groupBy(*key).agg(F.min(F.struct(distance.alias("distance_km"), "place_id", (F.col("_asked") != F.col("_name")).alias("misspelt"))).alias("_best")))
+    verdict = (
+        F.when(F.col("place_name").isNull(), "unnamed").when(F.col("_best").isNull(), "unknown")
+        .when(F.col("_best.distance_km") <= max_km, "right").otherwise("misplaced"))
+    return asked.join(nearest, key, "left").select(
+        "request_id", "place_name", "_best.place_id", "_best.distance_km", "_best.misspelt", verdict.alias("verdict"))

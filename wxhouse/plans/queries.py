@@ -297,11 +297,24 @@ def current_conditions(spark: SparkSession, folder: str) -> DataFrame:
     return current.read()
 
 
+def live_weather_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of hazardous hours at each location, kept current from the topic stream."""
+    work = new_work_dir(spark, "alerts")
+    alerts = live.WeatherAlerts(spark, os.path.join(work, "table"))
+    live.keep_current(_topic_stream(spark, folder), alerts.update, os.path.join(work, "progress"))
+    return alerts.read()
+
+
 def heaviest_rain(spark: SparkSession, folder: str) -> DataFrame:
     """The most rain at each location within 1 to 72 hours, each hour by its latest message."""
     return _heaviest_rain(live.latest_by_hour(tables.read_messages(spark, folder), ["precipitation"]))
 
 
+def check_request_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each archive request's coordinates lie at the place that its typed name means."""
+    return geo.check_places(tables.read_table(spark, folder, "fetch_requests"), tables.read_table(spark, folder, "gazetteer"))
+
+
 # ---------------------------------------------------------------- staging rows
 
 def dedup_observations(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxhouse.functions.jsonfields import decode_records
@@ -94,6 +94,57 @@ class CurrentConditions:
         return self.table.read().select(*STAGING_COLUMNS)
 
 
+#: Weather codes that call for an alert: fog, freezing drizzle and rain, heavy rain and snow, thunderstorms.
+HAZARDS = [45, 48, 56, 57, 65, 66, 67, 75, 82, 86, 95, 96, 99]
+
+
+def joined_alerts(pieces: DataFrame, within: list[str] = []) -> DataFrame:
+    """Alerts made of all ``pieces`` that follow each other by exactly one hour at one location, and are equal in ``within``."""
+    # Hours on different minutes, such as :00 and :15, never follow each other.
+    pieces = pieces.withColumn("minute", F.expr("pmod(unix_micros(start_UTC), 3600000000)"))
+    by_time = Window.partitionBy("location_id", "minute", *within).orderBy("start_UTC")
+    follows = F.col("start_UTC") == F.lag("last_UTC").over(by_time) + F.expr("INTERVAL 1 HOUR")
+    numbered = pieces.withColumn("first", F.when(follows, 0).otherwise(1)).withColumn("alert", F.sum("first").over(by_time))
+    return numbered.groupBy("location_id", "minute", "alert", *within).agg(
+        F.min("start_UTC").alias("start_UTC"), F.max("last_UTC").alias("last_UTC"), F.sum("hours").cast("int").alias("hours"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("weather_codes")))).alias("weather_codes")).drop("minute", "alert")
+
+
+class WeatherAlerts:
+    """Runs of hazardous hours at each location, every hour by its last published message.
+
+    Hours and alerts are stored by UTC day, and an alert that passes midnight in
+    pieces. A batch rewrites the days that its messages are about; reading joins the
+    pieces. A revised reading can so join, split or withdraw alerts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, hazards: list[int] = HAZARDS):
+        self.hazards = hazards
+        self.hours = VersionedTable(spark, f"{path}/hours", f"location_id int, date_UTC timestamp, day date, weather_code int, published {_PUBLISHED_TYPE}", "day")
+        self.pieces = VersionedTable(spark, f"{path}/alerts", "location_id int, start_UTC timestamp, last_UTC timestamp, hours int, weather_codes array<int>, day date", "day")
+
+    def update(self, messages: DataFrame) -> None:
+        """Merge a batch of messages; those without a location or an instant are ignored."""
+        day = F.expr("date_from_unix_date(cast(floor(unix_seconds(date_UTC) / 86400) as int))")
+        rows = _decoded(messages).where("location_id is not null and date_UTC is not null").select(
+            "location_id", "date_UTC", day.alias("day"), "weather_code", "published")
+        keys = ["location_id", "date_UTC", "day"]
+        batch = _latest(rows, keys, "published").persist()
+        days = batch.select("day").distinct()
+        dates = [r[0] for r in days.select(F.col("day").cast("string")).collect()]
+        if dates:
+            self.hours.replace(_latest(self.hours.read(dates).unionByName(batch), keys, "published"))
+            hazardous = self.hours.read(dates).where(F.col("weather_code").isin(self.hazards)).select(
+                "location_id", F.col("date_UTC").alias("start_UTC"), F.col("date_UTC").alias("last_UTC"), F.lit(1).alias("hours"), F.array("weather_code").alias("weather_codes"), "day")
+            pieces = joined_alerts(hazardous, ["day"])
+            # A row without a location stands for each day, so that a day whose alerts are all withdrawn is replaced too.
+            self.pieces.replace(pieces.unionByName(days, allowMissingColumns=True))
+        batch.unpersist()
+
+    def read(self) -> DataFrame:
+        return joined_alerts(self.pieces.read().where("location_id is not null").drop("day"))
+
+
 def keep_current(messages: DataFrame, update: Callable[[DataFrame], None], checkpoint_dir: str) -> None:
     """Merge all messages that the stream has and the saved progress lacks, then stop."""
     (
