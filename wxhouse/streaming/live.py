@@ -98,7 +98,7 @@ class CurrentConditions:
 HAZARDS = [45, 48, 56, 57, 65, 66, 67, 75, 82, 86, 95, 96, 99]
 
 
-def joined_alerts(pieces: DataFrame, within: list[str] = []) -> DataFrame:
+def joined_alerts(pieces: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Alerts made of all ``pieces`` that follow each other by exactly one hour at one location, and are equal in ``within``."""
     # Hours on different minutes, such as :00 and :15, never follow each other.
     pieces = pieces.withColumn("minute", F.expr("pmod(unix_micros(start_UTC), 3600000000)"))
@@ -136,7 +136,7 @@ class WeatherAlerts:
             self.hours.replace(_latest(self.hours.read(dates).unionByName(batch), keys, "published"))
             hazardous = self.hours.read(dates).where(F.col("weather_code").isin(self.hazards)).select(
                 "location_id", F.col("date_UTC").alias("start_UTC"), F.col("date_UTC").alias("last_UTC"), F.lit(1).alias("hours"), F.array("weather_code").alias("weather_codes"), "day")
-            pieces = joined_alerts(hazardous, ["day"])
+            pieces = joined_alerts(hazardous, ("day",))
             # A row without a location stands for each day, so that a day whose alerts are all withdrawn is replaced too.
             self.pieces.replace(pieces.unionByName(days, allowMissingColumns=True))
         batch.unpersist()
