@@ -108,7 +108,7 @@ def may_have_nulls(responses: DataFrame) -> DataFrame:
 
 
 def normalize_observations(responses: DataFrame, places: DataFrame,
-                           offset_seconds: int | None = None) -> DataFrame:
+                           offset_seconds: int | None = None, keep: Iterable[str] = ()) -> DataFrame:
     """The 21-column hourly observations of the well-formed responses.
 
     ``places`` names each response location: columns ``location_id``,
@@ -120,12 +120,13 @@ def normalize_observations(responses: DataFrame, places: DataFrame,
     null), the zone abbreviation decoded as UTF-8 (malformed bytes give null,
     so validation sets the row aside), and the local clock is the UTC
     instant shifted by the row's offset, or by ``offset_seconds`` when given.
+    Columns of the responses named in ``keep`` come first.
     """
     key = ["location_id", "latitude", "longitude"]
     named = join_lookup(well_formed(responses), places.select(*key, "city"), key, "left")
     rows = hourly_unnest(
         named,
-        keep=["location_id", "latitude", "longitude", "elevation", "city", "timezone", "UtcOffsetSeconds"],
+        keep=[*keep, "location_id", "latitude", "longitude", "elevation", "city", "timezone", "UtcOffsetSeconds"],
     )
     offset = F.col("UtcOffsetSeconds") if offset_seconds is None else F.lit(offset_seconds)
     columns = {
@@ -143,7 +144,7 @@ def normalize_observations(responses: DataFrame, places: DataFrame,
         "UtcOffsetSeconds": F.col("UtcOffsetSeconds"),
         "date": local_clock(F.col("date_UTC"), offset),
     }
-    return rows.select(*[columns[n].alias(n) for n in OBSERVATION_NAMES])
+    return rows.select(*keep, *[columns[n].alias(n) for n in OBSERVATION_NAMES])
 
 
 def select_observation_range(observations: DataFrame, start: dt.date, end: dt.date,

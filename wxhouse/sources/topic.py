@@ -32,17 +32,26 @@ def to_message_columns(df: DataFrame, topic: str, first_offset: int = 0) -> Data
     )
 
 
-def publish_to_folder(messages: DataFrame, topic_dir: str, topic: str = "weather-hourly") -> None:
+def next_offset(spark: SparkSession, topic_dir: str, known: int = 0) -> int:
+    """The offset after the last message in a topic folder.
+
+    ``known`` is an offset that it has at least; files of lower offsets are then skipped.
+    """
+    files, target = hadoop_path(spark, topic_dir)
+    if not files.exists(target):
+        return known
+    last = read_topic_folder(spark, topic_dir).where(F.col("offset") >= known).agg(F.max("offset")).first()[0]
+    return known if last is None else last + 1
+
+
+def publish_to_folder(messages: DataFrame, topic_dir: str, topic: str = "weather-hourly", first_offset: int | None = None) -> None:
     """Append (key, value) text messages to a topic folder as binary message rows.
 
-    Offsets continue after those that the folder holds. One publish at a time
-    may run on a folder.
+    Offsets continue after those that the folder holds, or from ``first_offset``
+    if the caller knows it. One publish at a time may run on a folder.
     """
-    files, target = hadoop_path(messages.sparkSession, topic_dir)
-    last = None
-    if files.exists(target):
-        last = read_topic_folder(messages.sparkSession, topic_dir).agg(F.max("offset")).first()[0]
-    to_message_columns(messages, topic, 0 if last is None else last + 1).write.mode("append").parquet(topic_dir)
+    first = next_offset(messages.sparkSession, topic_dir) if first_offset is None else first_offset
+    to_message_columns(messages, topic, first).write.mode("append").parquet(topic_dir)
 
 
 def publish_to_kafka(messages: DataFrame, topic: str, options: dict[str, str]) -> None:
