@@ -1,5 +1,6 @@
 """Daily batches: every message is in the topic once, wherever a run was stopped."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -56,8 +57,13 @@ def test_a_stopped_run_goes_on(spark, data_root, tmp_path, stop_at, share):
 
 def test_no_responses(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "odd")
-    publish_daily_batches(tables.read_responses(spark, folder).where("false"), tables.read_gazetteer(spark, folder), str(tmp_path))
+    none, gazetteer = tables.read_responses(spark, folder).where("false"), tables.read_gazetteer(spark, folder)
+    publish_daily_batches(none, gazetteer, str(tmp_path))
     assert not os.listdir(tmp_path)
+    # A batch that was begun cannot be left out.
+    spark.createDataFrame([(dt.date(2024, 4, 1), 0, None, None)], "batch_date date, first_offset bigint, next_offset bigint, attempt string").write.parquet(str(tmp_path / "batches"))
+    with pytest.raises(ValueError, match="2024-04-01"):
+        publish_daily_batches(none, gazetteer, str(tmp_path))
 
 
 def test_copies_are_counted(spark):

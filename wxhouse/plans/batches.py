@@ -57,7 +57,8 @@ def not_yet_sent(messages: DataFrame, sent: DataFrame) -> DataFrame:
 def publish_daily_batches(responses: DataFrame, gazetteer: DataFrame, work_dir: str, publish: Publish = publish_to_folder) -> None:
     """Publish every batch of ``responses`` that is not finished yet to the topic under ``work_dir``, in order of days.
 
-    A batch that was begun comes first. Observations with a null field and
+    A batch that was begun comes first; without its responses nothing is
+    published, since later messages could then be taken for its own. Observations with a null field and
     malformed responses are kept beside the topic (see :func:`set_aside`). A day
     counts as finished for good, so publish it once all its responses have
     landed. One run at a time may publish to a topic, and nothing else may.
@@ -67,6 +68,9 @@ def publish_daily_batches(responses: DataFrame, gazetteer: DataFrame, work_dir:
     finished = [day for day, row in ledger.items() if row["next_offset"] is not None]
     dated = responses.withColumn("batch_date", fetch_day())
     days = {row[0] for row in dated.select("batch_date").distinct().collect()} - set(finished)
+    missing = set(ledger) - set(finished) - days
+    if missing:
+        raise ValueError(f"batches begun earlier have no responses now: {sorted(map(str, missing))}")
     if not days:
         return
     work, attempt = new_work_dir(spark, "batches"), uuid.uuid4().hex
