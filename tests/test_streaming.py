@@ -1,6 +1,7 @@
 """The staging stream: stop after some micro-batches, resume from saved progress, replay with fresh progress."""
 
 import datetime as dt
+import time
 from collections import Counter
 
 from tests.compare import rows
@@ -52,6 +53,22 @@ def test_stop_and_resume_loses_nothing(spark, tmp_path):
     assert got == expected and sum(expected.values()) == 60
 
 
+def test_stops_between_batches_that_outlast_the_trigger_interval(spark, tmp_path):
+    topic = _topic(spark, tmp_path, files=8)
+    staging_dir, progress = str(tmp_path / "staging"), str(tmp_path / "progress")
+    writer = staging_stream.folder_writer(staging_dir, progress)
+
+    def slow_writer(batch, batch_id):
+        time.sleep(0.5)
+        writer(batch, batch_id)
+
+    stream = stream_topic_folder(spark, topic, max_files_per_trigger=1)
+    staging_stream.run_some_batches(stream, slow_writer, progress, 2, trigger_interval="100 milliseconds")
+    assert 2 <= len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) <= 4
+    staging_stream.run_to_end(stream, writer, progress)
+    assert dedup_observations(staging_stream.read_staging_folder(spark, staging_dir)).count() == 60
+
+
 def test_replay_with_fresh_progress_appends_again_and_dedup_restores(spark, tmp_path):
     topic = _topic(spark, tmp_path, files=2)
     staging_dir = str(tmp_path / "staging")

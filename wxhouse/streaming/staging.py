@@ -85,26 +85,23 @@ def run_some_batches(messages: DataFrame, writer: BatchWriter, checkpoint_dir: s
 
     Returns the number of batches completed. The source should limit the
     batch size (for example ``maxFilesPerTrigger``) so the topic is not
-    consumed in one batch. The stop is issued while no trigger is running
-    (batches start every ``trigger_interval``), so no write is cut short; a
-    batch that is cut short anyway is run again on restart.
+    consumed in one batch. Batches start every ``trigger_interval``, or one
+    right after the other if they take longer. A batch that has begun by the
+    time of the stop is completed, or cut short and run again on restart.
     """
     q = start_stream_to_staging(messages, writer, checkpoint_dir, available_now=False,
                                 processing_time=trigger_interval)
     deadline = time.time() + timeout_s
-    done = 0
+    done, failure = 0, None
     try:
-        while time.time() < deadline:
-            done = sum(1 for p in q.recentProgress if _input_rows(p) > 0)
-            if q.exception() is not None:
-                break
-            if done >= batches and not q.status.get("isTriggerActive", False):
-                break
+        while done < batches and failure is None and time.time() < deadline:
             time.sleep(0.05)
+            done = sum(1 for p in q.recentProgress if _input_rows(p) > 0)
+            failure = q.exception()
     finally:
         q.stop()
-    if q.exception() is not None:
-        raise q.exception()
+    if failure is not None:
+        raise failure
     return done
 
 
